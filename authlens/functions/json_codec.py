@@ -58,17 +58,20 @@ def json_is_record(value: Column, parsed: Column) -> Column:
     )
 
 
-def normalized_from_json(parsed: Column) -> list[Column]:
+def normalized_from_json(parsed: Column, nan_texts: tuple[str, ...] = ()) -> list[Column]:
     """Landed-dataset-shaped columns (``RECORD_COLUMNS``) from a parsed JSON record.
 
     Text fields lose the bare NaN token; ASN keeps its 32-bit JSON integer; the flags keep
-    JSON booleans only.
+    JSON booleans only. ``nan_texts`` lists further texts that stand for a missing value
+    (JSON re-serialized by Spark spells a bare NaN as the string "NaN").
     """
     out = []
     for field, column in zip(RECORD_FIELDS, RECORD_COLUMNS):
         c = parsed.getField(field)
         if field in _TEXT_FIELDS:
             c = missing_if_nan(c)
+            for t in nan_texts:
+                c = F.when(c != F.lit(t), c)
         out.append(c.alias(column))
     return out
 
