@@ -104,3 +104,67 @@ __all__ = [
     "message_features",
     "message_rejects",
 ]
+
+
+# DuckDB SQL (over views named like the tables) stating the accepted logins independently of
+# the Spark code: each record once, the three checks, and the derived columns. Query SQL
+# elsewhere starts with this WITH clause and selects from ``logins``.
+_IPV4_RE = (
+    r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+    r"([.](25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}"
+)
+_H = "[0-9A-Fa-f]{1,4}"
+_IPV6_RE = (
+    f"(({_H}:){{7}}{_H}|({_H}:){{1,7}}:|({_H}:){{1,6}}:{_H}|({_H}:){{1,5}}(:{_H}){{1,2}}"
+    f"|({_H}:){{1,4}}(:{_H}){{1,3}}|({_H}:){{1,3}}(:{_H}){{1,4}}|({_H}:){{1,2}}(:{_H}){{1,5}}"
+    f"|{_H}:(:{_H}){{1,6}}|:((:{_H}){{1,7}}|:))"
+)
+ACCEPTED_LOGINS_SQL = f"""
+WITH recs AS (
+  SELECT DISTINCT * FROM login_records
+),
+checked AS (
+  SELECT *,
+    TRY_CAST(CASE WHEN regexp_full_match(trim(user_id, ' '), '[+-]?[0-9]+')
+                  THEN trim(user_id, ' ') END AS BIGINT) AS uid,
+    coalesce(regexp_full_match(login_timestamp,
+               '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}')
+             AND try_strptime(login_timestamp, '%Y-%m-%d %H:%M:%S.%g') IS NOT NULL, false) AS ts_ok,
+    coalesce(regexp_full_match(ip_address, '{_IPV4_RE}'), false) AS is4,
+    CASE WHEN strpos(ip_address, '%') > 0 THEN split_part(ip_address, '%', 1) ELSE ip_address END AS addr,
+    strpos(ip_address, '%') = 0
+      OR (length(substr(ip_address, strpos(ip_address, '%') + 1)) > 0
+          AND strpos(substr(ip_address, strpos(ip_address, '%') + 1), '%') = 0) AS zone_ok
+  FROM recs
+),
+tails AS (
+  SELECT *, regexp_extract(addr, '([^:]*)$', 1) AS last_part FROM checked
+),
+valid AS (
+  SELECT *,
+    is4 OR coalesce(strpos(ip_address, ':') > 0 AND zone_ok
+      AND (strpos(last_part, '.') = 0 OR regexp_full_match(last_part, '{_IPV4_RE}'))
+      AND regexp_full_match(
+            CASE WHEN strpos(last_part, '.') > 0
+                 THEN substr(addr, 1, length(addr) - length(last_part)) || '0:0'
+                 ELSE addr END, '{_IPV6_RE}'), false) AS ip_ok
+  FROM tails
+),
+logins AS (
+  SELECT record_index, uid AS user_id,
+    CAST(substr(login_timestamp, 12, 2) AS INTEGER) AS login_hour,
+    CAST(strptime(login_timestamp, '%Y-%m-%d %H:%M:%S.%g') AS TIMESTAMP) AS login_time,
+    CAST(strptime(login_timestamp, '%Y-%m-%d %H:%M:%S.%g') AS DATE) AS login_date,
+    ip_address AS ip_text, country,
+    CASE WHEN asn BETWEEN -2147483648 AND 2147483647 THEN CAST(asn AS INTEGER) END AS asn,
+    user_agent AS user_agent_string, device_type,
+    coalesce(login_successful, true) AS login_successful,
+    coalesce(is_attack_ip, false) AS is_attack_ip,
+    coalesce(CAST(is_account_takeover AS INTEGER), 1) AS is_account_takeover,
+    coalesce(split_part(browser_name_version, ' ', 1), 'Other') AS browser_name,
+    coalesce(split_part(os_name_version, ' ', 1), 'Other') AS os_name,
+    browser_name_version, os_name_version
+  FROM valid
+  WHERE uid IS NOT NULL AND ts_ok AND ip_ok
+)
+"""

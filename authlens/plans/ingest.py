@@ -253,3 +253,63 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def offset_gap_report(spark: SparkSession, base: str) -> DataFrame:
     return offset_gaps(tables.login_messages(spark, base))
 
+
+
+# DuckDB reference SQL (views named like the tables).
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+  count(*) AS messages,
+  max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+  min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM login_messages GROUP BY topic, "partition"
+"""
+
+MESSAGE_REPLAY_DEDUP_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM login_messages WHERE value IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM login_messages WHERE value IS NULL
+"""
+
+REPLAYED_MESSAGES_SQL = """
+WITH m AS (SELECT * FROM login_messages WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT * FROM (
+  SELECT "partition", "offset",
+    first_value("partition") OVER w AS first_partition,
+    first_value("offset") OVER w AS first_offset,
+    CAST(row_number() OVER w - 1 AS INTEGER) AS copy_number
+  FROM m WINDOW w AS (PARTITION BY value ORDER BY "timestamp", "partition", "offset")
+) WHERE copy_number > 0
+"""
+
+# Lines without a trailing CR; field count = commas outside quoted fields + 1.
+CSV_LINE_VALIDATION_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM login_csv_lines
+),
+t AS (
+  SELECT *,
+    regexp_full_match(text,
+      '("([^"]|"")*"|([^,"][^,]*)?)(,("([^"]|"")*"|([^,"][^,]*)?))*') AS closed,
+    length(regexp_replace(regexp_replace(text, '"([^"]|"")*"', '', 'g'), '[^,]', '', 'g')) + 1 AS n,
+    regexp_extract(text, '^("([^"]|"")*"|[^,]*)', 1) AS first_cell
+  FROM l
+),
+c AS (
+  SELECT *, CASE WHEN first_cell LIKE '"%' THEN replace(substr(first_cell, 2, length(first_cell) - 2), '""', '"')
+                 ELSE first_cell END AS index_cell
+  FROM t
+)
+SELECT file_name, line_no,
+  CASE WHEN line_no = 1 THEN 'header'
+       WHEN text = 'index,Login Timestamp,User ID,Round-Trip Time [ms],IP Address,Country,Region,City,ASN,User Agent String,Browser Name and Version,OS Name and Version,Device Type,Login Successful,Is Attack IP,Is Account Takeover' THEN 'repeated_header'
+       WHEN text = '' THEN 'blank'
+       WHEN closed AND n = 16 AND regexp_full_match(index_cell, '[+-]?[0-9]+')
+            AND TRY_CAST(index_cell AS BIGINT) IS NOT NULL THEN 'data'
+       ELSE 'malformed' END AS status,
+  CASE WHEN text <> '' AND closed THEN CAST(n AS INTEGER) END AS fields
+FROM c
+"""

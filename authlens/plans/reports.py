@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from authlens.functions.ip import with_ip_analysis
 from authlens.operators.features import rows_where
-from authlens.plans.features import logins
+from authlens.plans.features import ACCEPTED_LOGINS_SQL, logins
 from authlens.session import use_utc
 from authlens.sources import tables
 
@@ -322,3 +322,120 @@ def address_bytes(records: DataFrame) -> DataFrame:
 
 def ipv6_number(spark: SparkSession, base: str) -> DataFrame:
     return address_bytes(tables.login_records(spark, base))
+
+
+# DuckDB reference SQL for the reports above (views named like the tables).
+HOURLY_LOGIN_COUNTS_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT login_hour, count(*) AS logins,
+  count(*) FILTER (WHERE NOT login_successful) AS failures,
+  count(*) FILTER (WHERE is_attack_ip) AS attack_ip,
+  count(*) FILTER (WHERE is_account_takeover = 1) AS takeovers,
+  count(DISTINCT user_id) AS users
+FROM logins GROUP BY login_hour
+"""
+
+DAILY_LOGIN_COUNTS_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT login_date, count(*) AS logins, count(DISTINCT user_id) AS users,
+  count(*) FILTER (WHERE NOT login_successful) AS failures,
+  count(*) FILTER (WHERE is_attack_ip) AS attack_ip
+FROM logins GROUP BY login_date
+"""
+
+COUNTRY_LOGIN_SUMMARY_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT country, count(*) AS logins, count(DISTINCT user_id) AS users,
+  count(*) FILTER (WHERE NOT login_successful) / count(*) AS failure_rate,
+  count(*) FILTER (WHERE is_attack_ip) / count(*) AS attack_rate,
+  count(*) FILTER (WHERE is_account_takeover = 1) / count(*) AS takeover_rate
+FROM logins GROUP BY country
+"""
+
+ASN_ATTACK_SHARE_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT asn, count(*) AS logins, count(DISTINCT user_id) AS users,
+  count(*) FILTER (WHERE is_attack_ip) AS attack_logins,
+  count(*) FILTER (WHERE is_attack_ip) / count(*) AS attack_share
+FROM logins GROUP BY asn
+"""
+
+DEVICE_BROWSER_MIX_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT device_type, browser_name, os_name, count(*) AS logins,
+  count(*) FILTER (WHERE login_successful) AS successes,
+  count(DISTINCT user_id) AS users
+FROM logins GROUP BY device_type, browser_name, os_name
+"""
+
+USER_HOUR_COVERAGE_SQL = """
+WITH per_user AS (
+  SELECT user_id, CAST(count(DISTINCT login_hour) AS INTEGER) AS hours
+  FROM login_profiles GROUP BY user_id
+)
+SELECT hours, count(*) AS users, count(*) * hours AS rows FROM per_user GROUP BY hours
+"""
+
+TOP_ATTACK_IPS_SQL = ACCEPTED_LOGINS_SQL + """,
+agg AS (
+  SELECT ip_text AS ip_address, count(*) AS attack_logins, count(DISTINCT user_id) AS users,
+    count(*) FILTER (WHERE login_successful) AS successes
+  FROM logins WHERE is_attack_ip GROUP BY ip_text
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY attack_logins DESC, ip_address ASC) AS INTEGER) AS rank,
+    ip_address, attack_logins, users, successes
+  FROM agg
+) WHERE rank <= 20
+"""
+
+HEAVY_USERS_TOP_K_SQL = ACCEPTED_LOGINS_SQL + """,
+agg AS (
+  SELECT user_id, count(*) AS logins, count(DISTINCT ip_text) AS addresses
+  FROM logins GROUP BY user_id
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY logins DESC, user_id ASC) AS INTEGER) AS rank,
+    user_id, logins, logins / (SELECT count(*) FROM logins) AS share, addresses
+  FROM agg
+) WHERE rank <= 20
+"""
+
+UA_RARITY_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT user_agent_string AS user_agent, count(DISTINCT user_id) AS users, count(*) AS logins,
+  count(*) FILTER (WHERE NOT login_successful) AS failures,
+  CAST(length(user_agent_string) AS INTEGER) AS length
+FROM logins WHERE user_agent_string IS NOT NULL
+GROUP BY user_agent_string HAVING count(DISTINCT user_id) <= 2
+"""
+
+ATTACK_SUCCESS_BY_BROWSER_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT browser_name,
+  count(*) FILTER (WHERE is_attack_ip) AS attack_logins,
+  count(*) FILTER (WHERE is_attack_ip AND login_successful) AS attack_successes,
+  count(*) FILTER (WHERE NOT is_attack_ip) AS other_logins,
+  count(*) FILTER (WHERE NOT is_attack_ip AND login_successful) AS other_successes
+FROM logins GROUP BY browser_name
+"""
+
+USER_LOGIN_STATS_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT user_id, count(*) AS logins,
+  count(*) FILTER (WHERE NOT login_successful) AS failures,
+  count(DISTINCT ip_text) AS addresses, count(DISTINCT country) AS countries,
+  count(DISTINCT asn) AS asns, count(DISTINCT device_type) AS devices,
+  min(login_time) AS first_login, max(login_time) AS last_login,
+  CAST(count(DISTINCT login_hour) AS INTEGER) AS hours
+FROM logins GROUP BY user_id
+"""
+
+CREDENTIAL_STUFFING_IPS_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT ip_text AS ip_address, login_date,
+  count(DISTINCT user_id) FILTER (WHERE NOT login_successful) AS failed_users,
+  count(*) FILTER (WHERE NOT login_successful) AS failures,
+  count(*) FILTER (WHERE login_successful) AS successes
+FROM logins GROUP BY ip_text, login_date
+HAVING count(DISTINCT user_id) FILTER (WHERE NOT login_successful) >= 10
+"""
+
+RTT_STATS_BY_COUNTRY_SQL = """
+WITH recs AS (SELECT DISTINCT record_index, country, round_trip_ms FROM login_records
+              WHERE round_trip_ms IS NOT NULL AND NOT isnan(round_trip_ms))
+SELECT country, count(*) AS samples, avg(round_trip_ms) AS mean_ms,
+  min(round_trip_ms) AS min_ms, max(round_trip_ms) AS max_ms
+FROM recs GROUP BY country
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators.sequences import first_occurrences, last_before
-from authlens.plans.features import logins
+from authlens.plans.features import ACCEPTED_LOGINS_SQL, logins
 
 ORDER = ["login_time", "record_index"]
 
@@ -159,3 +159,89 @@ def takeover_windows(lg: DataFrame, hours: int = 24) -> DataFrame:
 
 def takeover_context(spark: SparkSession, base: str) -> DataFrame:
     return takeover_windows(logins(spark, base))
+
+
+# DuckDB reference SQL (plain per-user windows; fine for checking, not for scale).
+NEW_COUNTRY_LOGINS_SQL = ACCEPTED_LOGINS_SQL + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY login_time, record_index) AS rn
+  FROM logins
+),
+firsts AS (
+  SELECT user_id, country, min(rn) AS first_rn FROM ordered
+  WHERE country IS NOT NULL GROUP BY user_id, country
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_rn) - 1 AS earlier FROM firsts
+)
+SELECT o.record_index, o.user_id, o.country, o.login_time,
+  CAST(r.earlier AS INTEGER) AS previous_countries
+FROM ranked r JOIN ordered o ON o.user_id = r.user_id AND o.rn = r.first_rn
+WHERE r.first_rn > 1
+"""
+
+NEW_DEVICE_LOGINS_SQL = ACCEPTED_LOGINS_SQL + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY login_time, record_index) AS rn
+  FROM logins
+),
+firsts AS (
+  SELECT user_id, min(rn) AS first_rn FROM ordered
+  GROUP BY user_id, browser_name, os_name, device_type
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_rn) - 1 AS earlier FROM firsts
+)
+SELECT o.record_index, o.user_id, o.browser_name, o.os_name, o.device_type,
+  CAST(r.earlier AS INTEGER) AS known_devices
+FROM ranked r JOIN ordered o ON o.user_id = r.user_id AND o.rn = r.first_rn
+WHERE r.first_rn > 1
+"""
+
+COUNTRY_SWITCH_LOGINS_SQL = ACCEPTED_LOGINS_SQL + """,
+ordered AS (
+  SELECT *, lag(country) OVER w AS prev_country, lag(login_time) OVER w AS prev_time
+  FROM logins WINDOW w AS (PARTITION BY user_id ORDER BY login_time, record_index)
+)
+SELECT record_index, user_id, country, prev_country AS previous_country,
+  CAST((epoch_ms(login_time) - epoch_ms(prev_time)) // 60000 AS INTEGER) AS minutes_since
+FROM ordered
+WHERE country IS NOT NULL AND prev_country IS NOT NULL AND country <> prev_country
+  AND login_time < prev_time + INTERVAL 1 HOUR
+"""
+
+FAILED_LOGIN_STREAKS_SQL = ACCEPTED_LOGINS_SQL + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY login_time, record_index) AS rn,
+    count(*) OVER (PARTITION BY user_id) AS n
+  FROM logins
+),
+grouped AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY user_id, login_successful ORDER BY rn) AS g
+  FROM ordered
+),
+runs AS (
+  SELECT user_id, g, count(*) AS failures, min(rn) AS first_rn, max(rn) AS last_rn, max(n) AS n
+  FROM grouped WHERE NOT login_successful GROUP BY user_id, g HAVING count(*) >= 5
+)
+SELECT r.user_id, a.record_index AS first_index, b.record_index AS last_index,
+  CAST(r.failures AS INTEGER) AS failures, a.login_time AS start_time, b.login_time AS end_time,
+  r.last_rn < r.n AS ended_by_success
+FROM runs r
+JOIN ordered a ON a.user_id = r.user_id AND a.rn = r.first_rn
+JOIN ordered b ON b.user_id = r.user_id AND b.rn = r.last_rn
+"""
+
+TAKEOVER_CONTEXT_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT t.record_index, t.user_id, t.login_time,
+  count(o.record_index) AS prior_logins,
+  count(o.record_index) FILTER (WHERE NOT o.login_successful) AS prior_failures,
+  count(o.record_index) FILTER (WHERE o.is_attack_ip) AS prior_attack_ip,
+  count(DISTINCT o.ip_text) AS prior_addresses,
+  count(DISTINCT o.country) AS prior_countries
+FROM logins t
+LEFT JOIN logins o ON o.user_id = t.user_id AND o.record_index <> t.record_index
+  AND o.login_time BETWEEN t.login_time - INTERVAL 24 HOUR AND t.login_time
+WHERE t.is_account_takeover = 1
+GROUP BY t.record_index, t.user_id, t.login_time
+"""
