@@ -15,9 +15,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer splits than the cluster has.
+
+    Parsing and checking login text is CPU-bound; a small table stored as one or two row
+    groups would otherwise run on one or two cores. Large inputs already have many splits
+    and are returned unchanged (no shuffle). Column pruning and filters still reach the scan.
+    """
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Parquet table ``name`` under ``base``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(base, name))
+    return spread(spark.read.parquet(table_path(base, name)))
 
 
 def login_records(spark: SparkSession, base: str) -> DataFrame:
