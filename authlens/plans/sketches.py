@@ -2,8 +2,8 @@
 
 The approximate reports are computed over accepted rows without the deduplicating shuffle
 (repeated rows do not change a distinct count), using mergeable sketches that aggregate
-partially on each partition: HyperLogLog++ for distinct counts and a reproducible hash-based
-Bernoulli sample for stratified sampling.
+partially on each partition (HyperLogLog++ for distinct counts), and a reproducible
+hash-ordered systematic sample for stratified sampling.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators.features import feature_columns, rows_where
+from authlens.operators.ordering import rank_within_key
 from authlens.plans.features import classified_messages, classified_records
 from authlens.schema import ACCEPTED, REASONS
 from authlens.session import use_utc
@@ -79,20 +80,31 @@ def approx_heavy_ips(spark: SparkSession, base: str) -> DataFrame:
     return heavy_addresses(tables.login_records(spark, base))
 
 
-def stratified_sample(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of distinct accepted logins, independent per login
-    and therefore per country stratum.
+def _unit_hash(seed: int, col: str) -> F.Column:
+    """A reproducible uniform value in [0, 1) from (seed, column)."""
+    return F.xxhash64(F.lit(seed), F.col(col)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(
+        float(2**63)
+    )
 
-    Inclusion is decided by a 64-bit hash of (seed, record_index), so the same seed gives
-    the same rows regardless of partitioning, and no per-stratum fractions have to be
-    collected to the driver.
+
+def stratified_sample(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible equal-probability sample of distinct accepted logins, drawn within
+    each country stratum (null country is a stratum).
+
+    Logins of a stratum are put in a random order (a 64-bit hash of seed and index) and
+    taken systematically: with a random start ``u``, the login at 0-based position ``r`` is
+    taken when ``floor(fraction*(r+1) + u)`` exceeds ``floor(fraction*r + u)``. Every login
+    has inclusion probability ``fraction``, and a stratum of ``n`` logins yields
+    ``floor(fraction*n)`` or ``ceil(fraction*n)`` rows. Positions are computed per
+    (country, hash range), so a large country is spread over many tasks.
     """
     rows = accepted_rows(records).select("record_index", "country", "user_id")
-    rows = rows.dropDuplicates(["record_index"])
-    u = F.xxhash64(F.lit(seed), F.col("record_index")).bitwiseAND(
-        F.lit(0x7FFFFFFFFFFFFFFF)
-    ) / F.lit(float(2**63))
-    return rows.where(u < F.lit(fraction))
+    rows = rows.dropDuplicates(["record_index"]).withColumn("_h", _unit_hash(seed, "record_index"))
+    ranked = rank_within_key(rows, ["country"], ["_h", "record_index"], F.floor(F.col("_h") * 1024), "_r")
+    start = F.xxhash64(F.lit(seed), F.lit("start")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    r = F.col("_r").cast("double")
+    take = F.floor(F.lit(fraction) * (r + 1) + start) > F.floor(F.lit(fraction) * r + start)
+    return ranked.where(take).select("record_index", "country", "user_id")
 
 
 def stratified_login_sample(spark: SparkSession, base: str) -> DataFrame:
