@@ -97,3 +97,87 @@ def running_max_before(
     return joined.withColumn(out, F.greatest(F.col("_rm_local"), F.col("_rm_carry"))).drop(
         "_rm_bucket", "_rm_value", "_rm_local", "_rm_carry"
     )
+
+
+def first_after(
+    df: DataFrame,
+    key: Sequence[str],
+    time: str,
+    tiebreak: str,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the first non-null ``value`` among rows of the same ``key`` strictly after
+    the row in (``time``, ``tiebreak``) order; ``last_before`` run on the reversed order,
+    bucketed by hour."""
+    micros = F.unix_micros(F.col(time).cast("timestamp"))
+    staged = df.withColumns({"_fa_t": -micros, "_fa_i": -F.col(tiebreak)})
+    bucket = -F.floor(micros / F.lit(3_600_000_000))
+    return last_before(staged, key, ["_fa_t", "_fa_i"], value, out, bucket).drop("_fa_t", "_fa_i")
+
+
+def prefix_sums_before(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+    bucket: Column,
+) -> DataFrame:
+    """Replace each weight column ``w`` with ``w_before``: the sum of ``w`` over rows of the
+    same ``key`` strictly before the row in ``order`` (``bucket`` non-decreasing in order).
+
+    Sums run per (key, bucket); earlier buckets contribute their totals through a running
+    sum over the per-bucket summary, so a hot key is spread over its buckets.
+    """
+    key = list(key)
+    staged = df.withColumn("_ps_bucket", bucket)
+    in_bucket = Window.partitionBy(*key, "_ps_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    for w in weights:
+        staged = staged.withColumn(f"_ps_local_{w}", F.coalesce(F.sum(w).over(in_bucket), F.lit(0)))
+    totals = staged.groupBy(*key, "_ps_bucket").agg(*[F.sum(w).alias(f"_ps_tot_{w}") for w in weights])
+    earlier = Window.partitionBy(*key).orderBy("_ps_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *key,
+        "_ps_bucket",
+        *[F.coalesce(F.sum(f"_ps_tot_{w}").over(earlier), F.lit(0)).alias(f"_ps_carry_{w}") for w in weights],
+    )
+    joined = staged.join(carried, [*key, "_ps_bucket"])
+    out = joined.select(
+        *[c for c in df.columns if c not in weights],
+        *[(F.col(f"_ps_local_{w}") + F.col(f"_ps_carry_{w}")).alias(f"{w}_before") for w in weights],
+    )
+    return out
+
+
+def neighbour_times(
+    df: DataFrame, key: Sequence[str], time: str, tiebreak: str, bucket: Column
+) -> DataFrame:
+    """Add ``_prev_time`` and ``_next_time``: login times of the previous and next row of
+    the same ``key`` in (``time``, ``tiebreak``) order (``bucket`` non-decreasing in time).
+
+    lag/lead run per (key, bucket); the first and last row of a bucket take the neighbouring
+    buckets' extreme times from a per-bucket summary.
+    """
+    key = list(key)
+    staged = df.withColumn("_nb_bucket", bucket)
+    w = Window.partitionBy(*key, "_nb_bucket").orderBy(time, tiebreak)
+    staged = staged.withColumns({"_nb_lag": F.lag(time).over(w), "_nb_lead": F.lead(time).over(w)})
+    summary = staged.groupBy(*key, "_nb_bucket").agg(
+        F.min(time).alias("_nb_min"), F.max(time).alias("_nb_max")
+    )
+    wb = Window.partitionBy(*key).orderBy("_nb_bucket")
+    summary = summary.select(
+        *key,
+        "_nb_bucket",
+        F.lag("_nb_max").over(wb).alias("_nb_before"),
+        F.lead("_nb_min").over(wb).alias("_nb_after"),
+    )
+    joined = staged.join(summary, [*key, "_nb_bucket"])
+    return joined.withColumns(
+        {
+            "_prev_time": F.coalesce(F.col("_nb_lag"), F.col("_nb_before")),
+            "_next_time": F.coalesce(F.col("_nb_lead"), F.col("_nb_after")),
+        }
+    ).drop("_nb_bucket", "_nb_lag", "_nb_lead", "_nb_before", "_nb_after")

@@ -89,8 +89,11 @@ def publish_csv_replay(lines: DataFrame, topic_path: str) -> None:
 
 
 def csv_replay_publish(spark: SparkSession, base: str) -> DataFrame:
-    """The CSV export as topic messages, one per data line."""
-    return csv_messages(tables.login_csv_lines(spark, base))
+    """Replay the CSV export into unkeyed message files (one message per data line) and
+    return the messages with their file position."""
+    lines = tables.login_csv_lines(spark, base)
+    publish_csv_replay(lines, new_work_dir(spark, "csv-replay") + "/topic")
+    return csv_messages(lines)
 
 
 def csv_profile_load(spark: SparkSession, base: str) -> DataFrame:
@@ -161,13 +164,26 @@ def page_messages(pages: DataFrame) -> DataFrame:
     return rec.select("page_id", "position", record_to_json(cols).alias("value"))
 
 
+def publish_pages(pages: DataFrame, topic_path: str) -> None:
+    """Publish every record of the record pages as an unkeyed message (partition 0), offsets
+    dense in (page_id, position) order. Non-array pages yield nothing; the run ends when the
+    pages are exhausted. Rerunning overwrites the same folder."""
+    msgs = page_messages(pages).withColumn(
+        "_order", F.col("page_id") * F.lit(1 << 20) + F.col("position")
+    )
+    numbered = dense_positions(msgs, "_order", "offset")
+    write_message_files(
+        numbered.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(0).alias("partition"), "offset"),
+        topic_path,
+    )
+
+
 def page_ingest_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the fetched pages to message files (one message per record) and return the
-    published messages with their page position."""
-    msgs = page_messages(tables.login_pages(spark, base))
-    work = new_work_dir(spark, "page-ingest")
-    msgs.write.mode("overwrite").parquet(f"{work}/messages")
-    return spark.read.parquet(f"{work}/messages")
+    """Publish the fetched pages to unkeyed message files and return the messages with their
+    page position."""
+    pages = tables.login_pages(spark, base)
+    publish_pages(pages, new_work_dir(spark, "page-ingest") + "/topic")
+    return page_messages(pages)
 
 
 # ---------------------------------------------------------------- topic

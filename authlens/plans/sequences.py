@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.operators.sequences import first_occurrences, last_before
+from authlens.operators.sequences import (
+    first_occurrences,
+    last_before,
+    neighbour_times,
+    prefix_sums_before,
+)
 from authlens.plans.features import ACCEPTED_LOGINS_SQL, logins
+from authlens.session import checkpoint_root
 
 ORDER = ["login_time", "record_index"]
 
@@ -117,43 +123,112 @@ def failed_login_streaks(spark: SparkSession, base: str) -> DataFrame:
     return failure_streaks(logins(spark, base))
 
 
-def takeover_windows(lg: DataFrame, hours: int = 24) -> DataFrame:
-    """For each takeover login at time t, the user's other logins in [t - hours, t].
+def _islands(lg: DataFrame, value: str, weight: str, span: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Coverage islands of one value per user, as timeline rows, and per-login flags.
 
-    A range join made an equi-join on (user, day): each takeover probes the days its window
-    touches, so a user's logins are spread over one task per day instead of one per user.
+    A value is present at t when one of its logins lies in [t - window, t], i.e. when t lies
+    in the union of [s, s + window] over its login times s. Per (user, value) those intervals
+    merge into islands: +1 at an island's first login, -1 just after its last login plus the
+    window. Also returns, per login, whether another login of the same value lies in its own
+    window (used to leave the takeover itself out).
     """
-    tk = lg.where(F.col("is_account_takeover") == 1).select(
-        F.col("record_index").alias("t_index"), "user_id", F.col("login_time").alias("t_time")
-    )
-    probe_days = F.sequence(
-        F.to_date(F.col("t_time") - F.expr(f"INTERVAL {hours} HOURS")), F.to_date("t_time")
+    ev = lg.where(F.col(value).isNotNull()).select("user_id", value, "login_time", "record_index")
+    ev = neighbour_times(ev, ["user_id", value], "login_time", "record_index", F.date_trunc("hour", "login_time"))
+    zero = F.lit(0).cast("long")
+
+    def row(t: F.Column, tie: int, w: int) -> list:
+        cols = {"n": zero, "f": zero, "a": zero, "wi": zero, "wc": zero}
+        cols[weight] = F.lit(w).cast("long")
+        return [
+            F.col("user_id"), t.alias("t"), F.lit(tie).alias("tie"),
+            *[c.alias(k) for k, c in cols.items()],
+            F.lit(None).cast("long").alias("probe"), F.lit(None).cast("string").alias("side"),
+        ]
+
+    prev, nxt, t = F.col("_prev_time"), F.col("_next_time"), F.col("login_time")
+    starts = ev.where(prev.isNull() | (t > prev + span)).select(*row(t, 1, 1))
+    ends = ev.where(nxt.isNull() | (nxt > t + span)).select(*row(t + span, 3, -1))
+    other = ev.select(
+        "record_index",
+        (F.coalesce(prev >= t - span, F.lit(False)) | F.coalesce(nxt == t, F.lit(False))).alias(
+            f"_other_{weight}"
+        ),
     )
-    tk = tk.withColumn("day", F.explode(probe_days))
-    other = lg.select(
+    return starts.unionByName(ends), other
+
+
+def takeover_windows(lg: DataFrame, hours: int = 24) -> DataFrame:
+    """For each takeover login at time t, the user's other logins in [t - hours, t]: count,
+    failures, attack-address logins, distinct addresses and distinct countries.
+
+    Computed without pairing logins. Each takeover adds probe rows to its user's timeline at
+    t - hours (before logins at that instant) and t (after them); running sums on the
+    timeline (bucketed by day) give window counts as differences, and coverage islands per
+    (user, value) give distinct counts. Work stays linear in the logins even for a user
+    holding most of them.
+    """
+    checkpoint_root(lg.sparkSession)
+    # Several branches read the logins; cut the lineage once so the parse and deduplication
+    # are not repeated per branch.
+    lg = lg.select(
         "record_index", "user_id", "login_time", "login_successful", "is_attack_ip",
-        "ip_text", "country", F.to_date("login_time").alias("day"),
+        "is_account_takeover", "ip_text", "country",
+    ).checkpoint()
+    span = F.expr(f"INTERVAL {hours} HOURS")
+    zero = F.lit(0).cast("long")
+    takeovers = lg.where(F.col("is_account_takeover") == 1)
+    logins_rows = lg.select(
+        "user_id", F.col("login_time").alias("t"), F.lit(1).alias("tie"),
+        F.lit(1).cast("long").alias("n"), (~F.col("login_successful")).cast("long").alias("f"),
+        F.col("is_attack_ip").cast("long").alias("a"), zero.alias("wi"), zero.alias("wc"),
+        F.lit(None).cast("long").alias("probe"), F.lit(None).cast("string").alias("side"),
     )
-    pairs = tk.join(other, ["user_id", "day"]).where(
-        (F.col("record_index") != F.col("t_index"))
-        & (F.col("login_time") >= F.col("t_time") - F.expr(f"INTERVAL {hours} HOURS"))
-        & (F.col("login_time") <= F.col("t_time"))
+
+    def probe(t: F.Column, tie: int, side: str):
+        return takeovers.select(
+            "user_id", t.alias("t"), F.lit(tie).alias("tie"), zero.alias("n"), zero.alias("f"),
+            zero.alias("a"), zero.alias("wi"), zero.alias("wc"),
+            F.col("record_index").alias("probe"), F.lit(side).alias("side"),
+        )
+
+    ip_rows, ip_other = _islands(lg, "ip_text", "wi", span)
+    country_rows, country_other = _islands(lg, "country", "wc", span)
+    timeline = (
+        logins_rows.unionByName(ip_rows)
+        .unionByName(country_rows)
+        .unionByName(probe(F.col("login_time") - span, 0, "lo"))
+        .unionByName(probe(F.col("login_time"), 2, "hi"))
     )
-    agg = pairs.groupBy("t_index").agg(
-        F.count(F.lit(1)).alias("prior_logins"),
-        F.count_if(~F.col("login_successful")).alias("prior_failures"),
-        F.count_if(F.col("is_attack_ip")).alias("prior_attack_ip"),
-        F.countDistinct("ip_text").alias("prior_addresses"),
-        F.countDistinct("country").alias("prior_countries"),
+    weights = ["n", "f", "a", "wi", "wc"]
+    sums = prefix_sums_before(timeline, ["user_id"], ["t", "tie"], weights, F.date_trunc("day", "t"))
+    hi = F.col("side") == "hi"
+    sign = F.when(hi, 1).otherwise(-1)
+    per_probe = sums.where(F.col("probe").isNotNull()).groupBy(F.col("probe").alias("record_index")).agg(
+        F.sum(sign * F.col("n_before")).alias("w_logins"),
+        F.sum(sign * F.col("f_before")).alias("w_failures"),
+        F.sum(sign * F.col("a_before")).alias("w_attack"),
+        F.sum(F.when(hi, F.col("wi_before"))).alias("w_addresses"),
+        F.sum(F.when(hi, F.col("wc_before"))).alias("w_countries"),
     )
-    base = lg.where(F.col("is_account_takeover") == 1).select(
-        "record_index", "user_id", F.col("login_time").cast("timestamp").alias("login_time")
+    out = (
+        takeovers.join(per_probe, "record_index")
+        .join(ip_other, "record_index", "left")
+        .join(country_other, "record_index", "left")
     )
-    out = base.join(agg, base.record_index == agg.t_index, "left")
+
+    def minus_own(total: str, other: str) -> F.Column:
+        own = F.when(F.col(other).isNull() | F.col(other), 0).otherwise(1)
+        return (F.col(total) - own).cast("long")
+
     return out.select(
-        "record_index", "user_id", "login_time",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["prior_logins", "prior_failures", "prior_attack_ip", "prior_addresses", "prior_countries"]],
+        "record_index",
+        "user_id",
+        F.col("login_time").cast("timestamp").alias("login_time"),
+        (F.col("w_logins") - 1).alias("prior_logins"),
+        (F.col("w_failures") - (~F.col("login_successful")).cast("long")).alias("prior_failures"),
+        (F.col("w_attack") - F.col("is_attack_ip").cast("long")).alias("prior_attack_ip"),
+        minus_own("w_addresses", "_other_wi").alias("prior_addresses"),
+        minus_own("w_countries", "_other_wc").alias("prior_countries"),
     )
 
 
