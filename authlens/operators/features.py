@@ -116,13 +116,14 @@ def normalize_messages(messages: DataFrame, keep: list[str] | None = None) -> Da
 def rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
     """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
 
-    Selection happens inside a generator (``inline`` of a zero- or one-element array) rather
-    than a ``Filter``. A filter on a derived column would be pushed below the projections
-    that derive it, copying the JSON parse and address checks into the filter condition;
-    here the checks run once per row and only the chosen rows move on.
+    Selection happens inside a generator (``explode`` of a zero- or one-element array)
+    rather than a ``Filter``. A filter on a derived column would be pushed below the
+    projections that derive it, copying the JSON parse and address checks into the filter
+    condition; here the checks run once per row. The row's columns pass through the
+    generator, so columns unused downstream are still pruned from the scan.
     """
-    row = F.struct(*columns)
-    return df.select(F.inline(F.when(condition, F.array(row))))
+    marked = df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_rw_keep"))
+    return marked.select(*columns)
 
 
 def landed_normalized(records: DataFrame) -> DataFrame:
