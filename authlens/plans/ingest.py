@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.json_codec import record_to_json
+from authlens.operators.features import rows_where
 from authlens.operators.ordering import dense_positions, rank_within_key
 from authlens.plans.profiles import RECORD_ORDER, backfill_profiles
 from authlens.schema import FEATURE_SCHEMA, PROFILE_KEY, RECORD_COLUMNS, RECORD_FIELDS
@@ -102,9 +103,11 @@ def csv_profile_load(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "csv-profile-load")
     lines = classify_lines(tables.login_csv_lines(spark, base))
-    lines.where(F.col("status") == "malformed").select(
-        "file_name", "line_no", "line", "fields"
-    ).write.mode("overwrite").parquet(f"{work}/malformed_lines")
+    malformed = rows_where(
+        lines, F.col("status") == "malformed",
+        [F.col("file_name"), F.col("line_no"), F.col("line"), F.col("fields")],
+    )
+    malformed.write.mode("overwrite").parquet(f"{work}/malformed_lines")
     records = scan_lines(tables.login_csv_lines(spark, base)).select(*RECORD_COLUMNS)
     table = KeyedTable(f"{work}/profiles", FEATURE_SCHEMA, PROFILE_KEY, RECORD_ORDER)
     backfill_profiles(records, table, f"{work}/quarantine")
