@@ -274,7 +274,7 @@ def offset_gap_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# DuckDB reference SQL (views named like the tables).
+# DuckDB SQL stating the expected result (views named like the tables).
 OFFSET_GAP_REPORT_SQL = """
 SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
   count(*) AS messages,

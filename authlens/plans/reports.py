@@ -324,7 +324,7 @@ def ipv6_number(spark: SparkSession, base: str) -> DataFrame:
     return address_bytes(tables.login_records(spark, base))
 
 
-# DuckDB reference SQL for the reports above (views named like the tables).
+# DuckDB SQL stating the expected result of the reports above (views named like the tables).
 HOURLY_LOGIN_COUNTS_SQL = ACCEPTED_LOGINS_SQL + """
 SELECT login_hour, count(*) AS logins,
   count(*) FILTER (WHERE NOT login_successful) AS failures,

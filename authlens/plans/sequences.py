@@ -236,7 +236,7 @@ def takeover_context(spark: SparkSession, base: str) -> DataFrame:
     return takeover_windows(logins(spark, base))
 
 
-# DuckDB reference SQL (plain per-user windows; fine for checking, not for scale).
+# DuckDB SQL stating the expected result (plain per-user windows; fine for checking, not for scale).
 NEW_COUNTRY_LOGINS_SQL = ACCEPTED_LOGINS_SQL + """,
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY login_time, record_index) AS rn

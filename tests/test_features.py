@@ -8,7 +8,7 @@ import pytest
 from authlens.plans import features as P
 from authlens.plans import profiles as PR
 from authlens.schema import FEATURE_COLUMNS
-from tests import rules_reference as R
+from tests import rules_in_python as R
 
 
 def _none(v):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from authlens.functions.fields import login_time_of, parse_user_id, timestamp_valid
 from authlens.functions.ip import with_ip_analysis
 
+# Addresses made up for the test: valid and invalid IPv4/IPv6 spellings, zones and tails.
 ADDRESSES = [
     "1.2.3.4", "0.0.0.0", "255.255.255.255", "127.255.255.255", "128.0.0.0", "999.1.1.1",
     "1.2.3", "01.2.3.4", "1.2.3.4.5", " 1.2.3.4", "1.2.3.4 ", "1.2.3.04", "256.1.1.1", "",
@@ -46,6 +47,7 @@ def test_address_analysis_matches_ipaddress(spark):
 
 
 def test_user_id_parsing(spark):
+    # User ids made up for the test.
     cases = {
         "741642906626118785": 741642906626118785, " -5 ": -5, "+7": 7, "1.5": None,
         "-3.26e+18": None, "9223372036854775807": 9223372036854775807,

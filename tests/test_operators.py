@@ -40,6 +40,7 @@ def test_connected_components_match_union_find(spark):
 
 
 def test_latest_per_key_replaces_whole_row(spark):
+    # Rows made up for the test, with a null and a repeated row.
     rows = [(1, 1, "a", None), (1, 2, None, "y"), (2, 5, "c", "z"), (2, 5, "c", "z")]
     df = spark.createDataFrame(rows, "k int, o int, x string, y string")
     got = {r.k: (r.x, r.y) for r in latest_per_key(df, ["k"], ["o"], ["x", "y"]).collect()}
