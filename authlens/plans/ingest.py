@@ -133,10 +133,12 @@ def fetch_report(pages: DataFrame) -> DataFrame:
     """Each page's kind, record count and index range, and whether it serves a record page
     again (same first index as an earlier record page)."""
     k = page_kinds(pages)
-    el = k.select("page_id", "kind", F.explode_outer("elements").alias("element"))
+    el = k.select(
+        "page_id", "kind", F.size("elements").alias("_n"), F.explode_outer("elements").alias("element")
+    )
     idx = F.get_json_object(F.col("element"), "$.index").try_cast("bigint")
     agg = el.groupBy("page_id", "kind").agg(
-        F.count("element").cast("int").alias("record_count"),
+        F.max("_n").cast("int").alias("record_count"),
         F.min(idx).alias("first_index"),
         F.max(idx).alias("last_index"),
     )

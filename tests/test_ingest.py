@@ -127,3 +127,30 @@ def test_records_topic_offsets_and_values(spark, tables_dir):
     assert [o for o, _ in offsets] == list(range(len(offsets)))
     assert [i for _, i in offsets] == sorted(i for _, i in offsets)
     assert all(r.r["index"] == r.record_index for r in rows)
+
+
+def test_page_fetch_report_matches_json(spark, tables_dir):
+    pages = pd.read_parquet(f"{tables_dir}/login_pages.parquet").sort_values("page_id")
+    expected, first_seen = {}, {}
+    for p in pages.itertuples(index=False):
+        body = p.body
+        try:
+            parsed = json.loads(body) if body is not None else None
+        except ValueError:
+            parsed = None
+        if p.status == 200 and isinstance(parsed, list):
+            idx = [e.get("index") for e in parsed if isinstance(e, dict) and isinstance(e.get("index"), int)]
+            first = min(idx) if idx else None
+            repeat = first is not None and first in first_seen
+            if first is not None:
+                first_seen.setdefault(first, p.page_id)
+            expected[int(p.page_id)] = ("records", len(parsed), first, max(idx) if idx else None, repeat)
+        elif isinstance(parsed, dict) and "message" in parsed:
+            expected[int(p.page_id)] = ("end_of_data", None, None, None, False)
+        else:
+            expected[int(p.page_id)] = ("failed", None, None, None, False)
+    got = {
+        r.page_id: (r.kind, r.record_count, r.first_index, r.last_index, r.repeat)
+        for r in ingest.page_fetch_report(spark, tables_dir).collect()
+    }
+    assert got == expected
