@@ -34,9 +34,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``nodes`` (column ``node``) and undirected ``edges`` (``src``, ``dst``) -> (node,
     component) with component = the smallest node id in the component."""
     checkpoint_root(nodes.sparkSession)
@@ -44,16 +42,20 @@ def connected_components(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct()
     e = e.checkpoint()
-    for i in range(max_rounds):
-        e = _small_star(_large_star(e))
-        if (i + 1) % checkpoint_every == 0:
-            e = e.checkpoint()
-        # Converged when the edges form stars: every node has one edge, to a node that has
-        # none (its component's smallest id).
-        not_root = e.join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        multi = e.groupBy("src").count().where(F.col("count") > 1)
-        if not_root.isEmpty() and multi.isEmpty():
+    previous = None
+    for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
+        # A full round that leaves the edge set unchanged is the fixed point (every node
+        # linked only to its component's smallest id). Compare the edge count and the XOR of
+        # two independent 64-bit hashes of the edges.
+        signature = tuple(
+            e.agg(
+                F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.hash("dst", "src"))
+            ).first()
+        )
+        if signature == previous:
             break
+        previous = signature
     labels = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")

@@ -35,18 +35,15 @@ def last_before(
     )
     staged = staged.withColumn("_lb_local", F.last("_lb_value", ignorenulls=True).over(in_bucket))
     order_key = F.struct(*[F.col(c) for c in order])
-    summary = (
-        staged.where(F.col("_lb_value").isNotNull())
-        .groupBy(*key, "_lb_bucket")
-        .agg(F.max_by("_lb_value", order_key).alias("_lb_last"))
+    # One summary row per (key, bucket), taken from the already partitioned frame; rows
+    # without a value do not compete (their ordering key is null).
+    summary = staged.groupBy(*key, "_lb_bucket").agg(
+        F.max_by("_lb_value", F.when(F.col("_lb_value").isNotNull(), order_key)).alias("_lb_last")
     )
     earlier = Window.partitionBy(*key).orderBy("_lb_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    buckets = staged.select(*key, "_lb_bucket").distinct()
-    carried = buckets.join(summary, [*key, "_lb_bucket"], "left").withColumn(
-        "_lb_carry", F.last("_lb_last", ignorenulls=True).over(earlier)
-    )
+    carried = summary.withColumn("_lb_carry", F.last("_lb_last", ignorenulls=True).over(earlier))
     joined = staged.join(carried.select(*key, "_lb_bucket", "_lb_carry"), [*key, "_lb_bucket"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_lb_local"), F.col("_lb_carry"))).drop(
         "_lb_bucket", "_lb_value", "_lb_local", "_lb_carry"

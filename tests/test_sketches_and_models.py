@@ -89,3 +89,32 @@ def test_risk_scores_in_unit_interval(spark, sf001):
     risk = models.login_risk_score(spark, sf001)
     assert risk.count() == logins(spark, sf001).count()
     assert risk.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
+
+
+def test_shared_address_groups_match_union_find(spark, sf001, odd):
+    for path in (sf001, odd):
+        pairs = logins(spark, path).select("user_id", "ip_text").distinct().collect()
+        parent = {}
+
+        def find(x):
+            parent.setdefault(x, x)
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        first_user = {}
+        for p in pairs:
+            find(p.user_id)
+            if p.ip_text in first_user:
+                a, b = find(p.user_id), find(first_user[p.ip_text])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first_user[p.ip_text] = p.user_id
+        members = {}
+        for u in parent:
+            members.setdefault(find(u), []).append(u)
+        expected = {u: (min(g), len(g)) for g in members.values() for u in g}
+        got = {r.user_id: (r.group_id, r.group_size) for r in models.shared_ip_user_groups(spark, path).collect()}
+        assert got == expected
