@@ -2,8 +2,9 @@
 
 The approximate reports are computed over accepted rows without the deduplicating shuffle
 (repeated rows do not change a distinct count), using mergeable sketches that aggregate
-partially on each partition (HyperLogLog++ for distinct counts), and a reproducible
-hash-ordered systematic sample for stratified sampling.
+partially on each partition (HyperLogLog++ for distinct counts, Misra-Gries summaries for
+frequent addresses), and a reproducible hash-ordered systematic sample for stratified
+sampling.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators.features import feature_columns, rows_where
+from authlens.operators.heavy_hitters import frequent_items
 from authlens.operators.ordering import rank_within_key
 from authlens.plans.features import classified_messages, classified_records
 from authlens.schema import ACCEPTED, REASONS
@@ -58,20 +60,25 @@ def approx_distinct_ips_per_user(spark: SparkSession, base: str) -> DataFrame:
     return ips_per_user_estimate(tables.login_records(spark, base))
 
 
-def heavy_addresses(records: DataFrame, share: float = 0.001) -> DataFrame:
-    """Addresses holding at least ``share`` of all accepted login rows, with their counts.
+# Misra-Gries counters per partition: the estimate undercounts by at most N / 4000.
+HEAVY_COUNTERS = 3999
 
-    Counts are combined per partition before the shuffle, so the exchange carries one row
-    per (partition, address); the total is a scalar subquery. The counts are exact, which
-    is within any estimate tolerance.
+
+def heavy_addresses(records: DataFrame, share: float = 0.001, counters: int = HEAVY_COUNTERS) -> DataFrame:
+    """Addresses holding at least ``share`` of all accepted login rows, with estimates.
+
+    One pass: Misra-Gries summaries per partition, summed across partitions. With error
+    bound e = N / (counters + 1), an address is reported when its estimate reaches
+    (share - e / N) * N, so every address with ``share`` of the rows is reported, none below
+    ``share - 2e/N``, and each estimate is within e of the true count. The total N is a
+    scalar subquery.
     """
     rows = accepted_rows(records).select("ip_text")
-    counts = rows.groupBy(F.col("ip_text").alias("ip_address")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    items = frequent_items(rows, "ip_text", counters)
     total = rows.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= total * F.lit(share)).select(
-        "ip_address", F.col("n").cast("double").alias("logins_estimate")
+    threshold = total * F.lit(share - 1.0 / (counters + 1))
+    return items.where(F.col("estimate") >= threshold).select(
+        F.col("item").alias("ip_address"), F.col("estimate").cast("double").alias("logins_estimate")
     )
 
 

@@ -81,3 +81,23 @@ def test_dense_positions_and_ranks(spark):
     for k in range(3):
         ordered = sorted(v for v in values if v % 3 == k)
         assert {r.v: r.r for r in ranked if r.k == k} == {v: i for i, v in enumerate(ordered)}
+
+
+def test_frequent_items_bounds(spark):
+    from authlens.operators.heavy_hitters import frequent_items
+
+    rng = random.Random(11)
+    # Made-up skewed stream: a few hot items and a long tail.
+    items = [f"hot{i}" for i in range(5) for _ in range(300 * (i + 1))]
+    items += [f"tail{rng.randrange(5000)}" for _ in range(20000)]
+    rng.shuffle(items)
+    df = spark.createDataFrame([(x,) for x in items], "v string").repartition(6)
+    k = 99
+    got = {r.item: r.estimate for r in frequent_items(df, "v", k).collect()}
+    n = len(items)
+    truth = {}
+    for x in items:
+        truth[x] = truth.get(x, 0) + 1
+    for x, c in truth.items():
+        est = got.get(x, 0)
+        assert c - n / (k + 1) <= est <= c
