@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +16,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from authlens.session import new_work_dir, use_utc
 from authlens.streaming.common import await_caught_up, feature_stream, topic_stream
 
+# Ship this module's functions to Python workers by value, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
