@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 import pytest
 
@@ -90,3 +92,61 @@ def test_backfill_is_latest_landed_row_per_key(spark, tables):
         for r in got.to_dict("records")
     }
     assert got_rows == {k: v[1] for k, v in latest.items()}
+
+
+def _latest_topic_rows(tables, key_len):
+    feats, _ = expected_message_rows(tables)
+    latest = {}
+    for (part, off), f in feats.items():
+        key = f[:key_len]
+        order = (f[12], part, off)
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, f[:12])
+    return {k: v[1] for k, v in latest.items()}
+
+
+def test_merge_and_change_report_match_rules(spark, tables):
+    existing = pd.read_parquet(f"{tables}/login_profiles.parquet")
+    old = {}
+    for r in existing.to_dict("records"):
+        row = tuple(_none(r[c]) for c in FEATURE_COLUMNS)
+        old[(row[0], row[1])] = row
+    new = _latest_topic_rows(tables, 2)
+    merged = dict(old)
+    merged.update(new)
+    got = PR.profile_table_merge(spark, tables).toPandas()
+    got_rows = {
+        (int(r["user_id"]), int(r["login_hour"])): tuple(_none(r[c]) for c in FEATURE_COLUMNS)
+        for r in got.to_dict("records")
+    }
+    assert got_rows == merged
+    expected_change = {
+        k: ("inserted" if k not in old else "updated" if new.get(k, old[k]) != old[k] else "unchanged")
+        for k in merged
+    }
+    changes = {(r.user_id, r.login_hour): r.change for r in PR.profile_change_report(spark, tables).collect()}
+    assert changes == expected_change
+
+
+def test_dated_profiles_match_rules(spark, tables):
+    feats, _ = expected_message_rows(tables)
+    msgs = _messages(tables)
+    dates = {}
+    for m in msgs.itertuples(index=False):
+        try:
+            obj = json.loads(bytes(m.value).decode("utf-8"))
+            dates[(int(m.partition), int(m.offset))] = obj["Login Timestamp"][:10]
+        except Exception:
+            continue
+    latest = {}
+    for (part, off), f in feats.items():
+        key = (f[0], dates[(part, off)], f[1])
+        order = (f[12], part, off)
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, f[:12])
+    got = PR.dated_login_profiles(spark, tables).toPandas()
+    got_rows = {
+        (int(r["user_id"]), str(r["login_date"]), int(r["login_hour"])): tuple(_none(r[c]) for c in FEATURE_COLUMNS)
+        for r in got.to_dict("records")
+    }
+    assert got_rows == {k: v[1] for k, v in latest.items()}

@@ -94,3 +94,24 @@ def test_record_dedup_keeps_first_arrival(spark, sf001):
             expected_first[idx] = (m.partition, m.offset)
     expected = set(expected_first.values())
     assert {(r.partition, r.offset) for r in keyed.collect()} == expected
+
+
+def test_sliding_attack_windows_within_late_bounds(spark, sf001, arrivals):
+    full, strict = defaultdict(lambda: [0, set()]), defaultdict(lambda: [0, set()])
+    for r, late in arrivals:
+        if not r.is_attack_ip:
+            continue
+        t = r.login_time
+        base = t.replace(minute=t.minute // 5 * 5, second=0, microsecond=0)
+        for i in range(12):
+            start = base - timedelta(minutes=5 * i)
+            for d in ([full] if late else [full, strict]):
+                d[(r.country, start)][0] += 1
+                d[(r.country, start)][1].add(r.user_id)
+    got = {(r.country, r.window_start): (r.attack_logins, r.users)
+           for r in windows.sliding_attack_counts(spark, sf001).collect()}
+    for key, (n, users) in strict.items():
+        assert key in got
+        assert n <= got[key][0] <= full[key][0]
+        assert len(users) <= got[key][1] <= len(full[key][1])
+    assert set(got) <= set(full)
