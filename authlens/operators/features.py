@@ -34,9 +34,6 @@ from authlens.schema import FEATURE_COLUMNS, RECORD_COLUMNS
 DEFAULT_LOGIN_SUCCESSFUL = True
 DEFAULT_IS_ATTACK_IP = False
 
-CHECK_COLUMNS = ["_uid", "_ts_ok", "_ip_kind", "_ip_v4", "_ip_v6hex", "_ip_int32", "_ip_bytes"]
-
-
 def with_checks(normalized: DataFrame, has_json: bool) -> DataFrame:
     """Add the per-row checks and ``reason`` (null when the record is accepted).
 
@@ -132,7 +129,6 @@ def landed_normalized(records: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CHECK_COLUMNS",
     "FEATURE_COLUMNS",
     "feature_columns",
     "landed_normalized",

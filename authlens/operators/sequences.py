@@ -66,53 +66,6 @@ def first_occurrences(
     return firsts.withColumn("earlier_distinct", (F.row_number().over(w) - 1).cast("int"))
 
 
-def running_max_before(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    out: str,
-    bucket: Column,
-) -> DataFrame:
-    """Add ``out``: the maximum ``value`` over rows of the same ``key`` strictly before the
-    row in ``order``; ``bucket`` must be non-decreasing in ``order``. Bucketed like
-    ``last_before``."""
-    key = list(key)
-    staged = df.withColumns({"_rm_bucket": bucket, "_rm_value": value})
-    in_bucket = Window.partitionBy(*key, "_rm_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    staged = staged.withColumn("_rm_local", F.max("_rm_value").over(in_bucket))
-    summary = staged.groupBy(*key, "_rm_bucket").agg(F.max("_rm_value").alias("_rm_bucket_max"))
-    earlier = Window.partitionBy(*key).orderBy("_rm_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = summary.withColumn("_rm_carry", F.max("_rm_bucket_max").over(earlier)).select(
-        *key, "_rm_bucket", "_rm_carry"
-    )
-    joined = staged.join(carried, [*key, "_rm_bucket"], "left")
-    return joined.withColumn(out, F.greatest(F.col("_rm_local"), F.col("_rm_carry"))).drop(
-        "_rm_bucket", "_rm_value", "_rm_local", "_rm_carry"
-    )
-
-
-def first_after(
-    df: DataFrame,
-    key: Sequence[str],
-    time: str,
-    tiebreak: str,
-    value: Column,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: the first non-null ``value`` among rows of the same ``key`` strictly after
-    the row in (``time``, ``tiebreak``) order; ``last_before`` run on the reversed order,
-    bucketed by hour."""
-    micros = F.unix_micros(F.col(time).cast("timestamp"))
-    staged = df.withColumns({"_fa_t": -micros, "_fa_i": -F.col(tiebreak)})
-    bucket = -F.floor(micros / F.lit(3_600_000_000))
-    return last_before(staged, key, ["_fa_t", "_fa_i"], value, out, bucket).drop("_fa_t", "_fa_i")
-
-
 def prefix_sums_before(
     df: DataFrame,
     key: Sequence[str],

@@ -16,7 +16,6 @@ from pyspark.sql import Window
 from authlens.functions.ip import with_ip_analysis
 from authlens.operators.features import rows_where
 from authlens.plans.features import ACCEPTED_LOGINS_SQL, logins
-from authlens.session import use_utc
 from authlens.sources import tables
 
 
