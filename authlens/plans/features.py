@@ -150,6 +150,52 @@ valid AS (
                  ELSE addr END, '{_IPV6_RE}'), false) AS ip_ok
   FROM tails
 ),
+hexed AS (
+  SELECT *, (ip_ok AND NOT is4) AS is6,
+    CASE WHEN ip_ok AND NOT is4 AND strpos(last_part, '.') > 0
+         THEN substr(addr, 1, length(addr) - length(last_part))
+              || printf('%x:%x',
+                   TRY_CAST(split_part(last_part, '.', 1) AS BIGINT) * 256 + TRY_CAST(split_part(last_part, '.', 2) AS BIGINT),
+                   TRY_CAST(split_part(last_part, '.', 3) AS BIGINT) * 256 + TRY_CAST(split_part(last_part, '.', 4) AS BIGINT))
+         WHEN ip_ok AND NOT is4 THEN addr END AS hexaddr
+  FROM valid
+),
+grouped AS (
+  SELECT *, strpos(hexaddr, '::') AS gap FROM hexed
+),
+expanded AS (
+  SELECT *,
+    CASE WHEN gap = 0 THEN string_split(hexaddr, ':')
+         WHEN gap = 1 THEN CAST([] AS VARCHAR[])
+         ELSE string_split(substr(hexaddr, 1, gap - 1), ':') END AS lgroups,
+    CASE WHEN gap = 0 OR gap + 1 = length(hexaddr) THEN CAST([] AS VARCHAR[])
+         ELSE string_split(substr(hexaddr, gap + 2), ':') END AS rgroups
+  FROM grouped
+),
+numbered AS (
+  SELECT *,
+    CASE WHEN is6 THEN lower(
+      array_to_string(list_transform(lgroups, lambda g: lpad(g, 4, '0')), '')
+      || repeat('0000', 8 - len(lgroups) - len(rgroups))
+      || array_to_string(list_transform(rgroups, lambda g: lpad(g, 4, '0')), '')) END AS hex32,
+    CASE WHEN is4 THEN TRY_CAST(split_part(ip_address, '.', 1) AS BIGINT) * 16777216
+                     + TRY_CAST(split_part(ip_address, '.', 2) AS BIGINT) * 65536
+                     + TRY_CAST(split_part(ip_address, '.', 3) AS BIGINT) * 256
+                     + TRY_CAST(split_part(ip_address, '.', 4) AS BIGINT) END AS v4num
+  FROM expanded
+),
+addressed AS (
+  SELECT *,
+    CASE WHEN is4 THEN 4 WHEN is6 THEN 6 END AS ip_version,
+    is6 AND substr(hex32, 1, 16) = '0000000000000000'
+        AND substr(hex32, 17, 1) IN ('0', '1', '2', '3', '4', '5', '6', '7') AS below,
+    CASE WHEN is4 THEN unhex(printf('%08x', v4num)) WHEN is6 THEN unhex(hex32) END AS ip_bytes,
+    CASE WHEN is4 THEN v4num
+         WHEN is6 AND substr(hex32, 1, 16) = '0000000000000000'
+              AND substr(hex32, 17, 1) IN ('0', '1', '2', '3', '4', '5', '6', '7')
+         THEN CAST('0x' || substr(hex32, 25, 8) AS BIGINT) END AS ip_num
+  FROM numbered
+),
 logins AS (
   SELECT record_index, uid AS user_id,
     CAST(substr(login_timestamp, 12, 2) AS INTEGER) AS login_hour,
@@ -163,8 +209,9 @@ logins AS (
     coalesce(CAST(is_account_takeover AS INTEGER), 1) AS is_account_takeover,
     coalesce(split_part(browser_name_version, ' ', 1), 'Other') AS browser_name,
     coalesce(split_part(os_name_version, ' ', 1), 'Other') AS os_name,
-    browser_name_version, os_name_version
-  FROM valid
+    browser_name_version, os_name_version,
+    CAST(CASE WHEN ip_num >= 2147483648 THEN ip_num - 4294967296 ELSE ip_num END AS INTEGER) AS ip_int32
+  FROM addressed
   WHERE uid IS NOT NULL AND ts_ok AND ip_ok
 )
 """

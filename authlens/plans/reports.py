@@ -438,3 +438,17 @@ SELECT country, count(*) AS samples, avg(round_trip_ms) AS mean_ms,
   min(round_trip_ms) AS min_ms, max(round_trip_ms) AS max_ms
 FROM recs GROUP BY country
 """
+
+IP_VERSION_MIX_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT country,
+  count(*) FILTER (WHERE ip_version = 4) AS ipv4,
+  count(*) FILTER (WHERE ip_version = 6) AS ipv6,
+  count(*) FILTER (WHERE ip_version = 6 AND NOT below) AS ipv6_lost,
+  count(*) FILTER (WHERE ip_address IS NOT NULL AND ip_version IS NULL) AS invalid,
+  count(*) FILTER (WHERE ip_address IS NULL) AS missing
+FROM addressed GROUP BY country
+"""
+
+IPV6_NUMBER_SQL = ACCEPTED_LOGINS_SQL + """
+SELECT record_index, ip_version, ip_bytes FROM addressed WHERE ip_version IS NOT NULL
+"""
