@@ -160,7 +160,7 @@ hexed AS (
          WHEN ip_ok AND NOT is4 THEN addr END AS hexaddr
   FROM valid
 ),
-grouped AS (
+gapped AS (
   SELECT *, strpos(hexaddr, '::') AS gap FROM hexed
 ),
 expanded AS (
@@ -170,7 +170,7 @@ expanded AS (
          ELSE string_split(substr(hexaddr, 1, gap - 1), ':') END AS lgroups,
     CASE WHEN gap = 0 OR gap + 1 = length(hexaddr) THEN CAST([] AS VARCHAR[])
          ELSE string_split(substr(hexaddr, gap + 2), ':') END AS rgroups
-  FROM grouped
+  FROM gapped
 ),
 numbered AS (
   SELECT *,
