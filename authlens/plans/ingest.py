@@ -158,6 +158,7 @@ def fetch_report(pages: DataFrame) -> DataFrame:
 
 
 def page_fetch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per fetched page: kind, record count, index range and whether it is served again."""
     return fetch_report(tables.login_pages(spark, base))
 
 
@@ -228,6 +229,7 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
 
 
 def message_replay_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The topic without retried and replayed copies: the first arrival of each value."""
     return first_arrivals(tables.login_messages(spark, base))
 
 
@@ -251,6 +253,7 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
 
 
 def replayed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every message repeating an earlier value, with the first arrival and its copy number."""
     return repeated_messages(tables.login_messages(spark, base))
 
 
@@ -272,6 +275,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def offset_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic partition: offset range, message count, missing offsets and time range."""
     return offset_gaps(tables.login_messages(spark, base))
 
 

@@ -39,6 +39,7 @@ def hourly_counts(lg: DataFrame) -> DataFrame:
 
 
 def hourly_login_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Logins, failures, attack-address logins, takeovers and users per hour of day."""
     return hourly_counts(logins(spark, base))
 
 
@@ -53,6 +54,7 @@ def daily_counts(lg: DataFrame) -> DataFrame:
 
 
 def daily_login_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Logins, users, failures and attack-address logins per calendar day."""
     return daily_counts(logins(spark, base))
 
 
@@ -69,6 +71,7 @@ def country_summary(lg: DataFrame) -> DataFrame:
 
 
 def country_login_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Logins, users and failure/attack/takeover shares per country."""
     return country_summary(logins(spark, base))
 
 
@@ -85,6 +88,7 @@ def asn_attack(lg: DataFrame) -> DataFrame:
 
 
 def asn_attack_share(spark: SparkSession, base: str) -> DataFrame:
+    """Logins, users and the attack-address share per autonomous system."""
     return asn_attack(logins(spark, base))
 
 
@@ -98,6 +102,7 @@ def device_mix(lg: DataFrame) -> DataFrame:
 
 
 def device_browser_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Logins, successes and users per device type, browser name and OS name."""
     return device_mix(logins(spark, base))
 
 
@@ -110,6 +115,7 @@ def hour_coverage(profiles: DataFrame) -> DataFrame:
 
 
 def user_hour_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """How many users' profiles cover 1..24 hours of the day."""
     return hour_coverage(tables.login_profiles(spark, base))
 
 
@@ -139,6 +145,7 @@ def top_attack_addresses(lg: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_attack_ips(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 addresses with the most attack-flagged logins."""
     return top_attack_addresses(logins(spark, base))
 
 
@@ -157,6 +164,7 @@ def heavy_users(lg: DataFrame, k: int = 20) -> DataFrame:
 
 
 def heavy_users_top_k(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 users with the most logins and their share of all logins."""
     return heavy_users(logins(spark, base))
 
 
@@ -177,6 +185,7 @@ def rare_user_agents(lg: DataFrame, max_users: int = 2) -> DataFrame:
 
 
 def ua_rarity(spark: SparkSession, base: str) -> DataFrame:
+    """User agent strings seen from fewer than three users."""
     return rare_user_agents(logins(spark, base))
 
 
@@ -193,6 +202,7 @@ def attack_success(lg: DataFrame) -> DataFrame:
 
 
 def attack_success_by_browser(spark: SparkSession, base: str) -> DataFrame:
+    """Success of attack-address logins against other logins, per browser name."""
     return attack_success(logins(spark, base))
 
 
@@ -213,6 +223,7 @@ def user_stats(lg: DataFrame) -> DataFrame:
 
 
 def user_login_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user volume, outcomes, distinct addresses/countries/networks/devices and period."""
     return user_stats(logins(spark, base))
 
 
@@ -228,6 +239,7 @@ def stuffing_addresses(lg: DataFrame, min_users: int = 10) -> DataFrame:
 
 
 def credential_stuffing_ips(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses failing logins for at least ten users in one day."""
     return stuffing_addresses(logins(spark, base))
 
 
@@ -257,6 +269,7 @@ def rtt_stats(records: DataFrame) -> DataFrame:
 
 
 def rtt_stats_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Exact round-trip count, mean, minimum and maximum per country."""
     return rtt_stats(tables.login_records(spark, base))
 
 
@@ -277,6 +290,7 @@ def rtt_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def rtt_quantiles_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate round-trip median, 90th and 99th percentiles per country."""
     return rtt_quantiles(tables.login_records(spark, base))
 
 
@@ -300,6 +314,7 @@ def ip_versions(records: DataFrame) -> DataFrame:
 
 
 def ip_version_mix(spark: SparkSession, base: str) -> DataFrame:
+    """IPv4, IPv6, lost IPv6, invalid and missing addresses per country."""
     return ip_versions(tables.login_records(spark, base))
 
 
@@ -320,6 +335,7 @@ def address_bytes(records: DataFrame) -> DataFrame:
 
 
 def ipv6_number(spark: SparkSession, base: str) -> DataFrame:
+    """The 4- or 16-byte address of every record with a valid address."""
     return address_bytes(tables.login_records(spark, base))
 
 

@@ -41,6 +41,7 @@ def new_value_logins(lg: DataFrame, values: list[str], non_null: bool) -> DataFr
 
 
 def new_country(lg: DataFrame) -> DataFrame:
+    """Logins from a country new to the user, with the count of earlier countries."""
     out = new_value_logins(lg, ["country"], non_null=True)
     return out.select(
         "record_index", "user_id", "country", "login_time",
@@ -54,6 +55,7 @@ def new_country_logins(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_device(lg: DataFrame) -> DataFrame:
+    """Logins with a (browser, OS, device) new to the user, with earlier combinations."""
     out = new_value_logins(lg, ["browser_name", "os_name", "device_type"], non_null=False)
     return out.select(
         "record_index", "user_id", "browser_name", "os_name", "device_type",
@@ -86,6 +88,7 @@ def country_switches(lg: DataFrame, max_minutes: int = 60) -> DataFrame:
 
 
 def country_switch_logins(spark: SparkSession, base: str) -> DataFrame:
+    """Logins whose country differs from the user's previous login within an hour."""
     return country_switches(logins(spark, base))
 
 
@@ -120,6 +123,7 @@ def failure_streaks(lg: DataFrame, min_length: int = 5) -> DataFrame:
 
 
 def failed_login_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of five or more consecutive failed logins per user."""
     return failure_streaks(logins(spark, base))
 
 
@@ -233,6 +237,7 @@ def takeover_windows(lg: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def takeover_context(spark: SparkSession, base: str) -> DataFrame:
+    """The user's activity in the 24 hours before each account-takeover login."""
     return takeover_windows(logins(spark, base))
 
 

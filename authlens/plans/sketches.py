@@ -35,6 +35,7 @@ def accepted_rows(records: DataFrame) -> DataFrame:
 
 
 def users_by_country_estimate(records: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+    """HyperLogLog estimate of distinct users and exact login rows per country."""
     rows = accepted_rows(records)
     return rows.groupBy("country").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
@@ -48,6 +49,7 @@ def approx_distinct_users_by_country(spark: SparkSession, base: str) -> DataFram
 
 
 def ips_per_user_estimate(records: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+    """HyperLogLog estimate of distinct addresses and exact login rows per user."""
     rows = accepted_rows(records)
     return rows.groupBy("user_id").agg(
         F.approx_count_distinct("ip_text", rsd).cast("double").alias("ips_estimate"),
@@ -150,5 +152,6 @@ def reject_counts(messages: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted and rejected inputs by reason for the topic and the landed dataset."""
     use_utc(spark)
     return reject_counts(tables.login_messages(spark, base), tables.login_records(spark, base))

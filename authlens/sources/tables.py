@@ -12,6 +12,7 @@ LOGIN_PROFILES = "login_profiles"
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` in the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -36,20 +37,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def login_records(spark: SparkSession, base: str) -> DataFrame:
+    """The landed login dataset."""
     return read_table(spark, base, LOGIN_RECORDS)
 
 
 def login_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The login topic as stored messages."""
     return read_table(spark, base, LOGIN_MESSAGES)
 
 
 def login_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Fetched HTTP pages of JSON records."""
     return read_table(spark, base, LOGIN_PAGES)
 
 
 def login_csv_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Raw lines of exported CSV files."""
     return read_table(spark, base, LOGIN_CSV_LINES)
 
 
 def login_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """An existing keyed profile table."""
     return read_table(spark, base, LOGIN_PROFILES)

@@ -74,6 +74,7 @@ def new_country_alerts(messages: DataFrame) -> DataFrame:
 
 
 def stream_new_country_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """First message per user and country on the stream, flagged when the user had others."""
     use_utc(spark)
     work = new_work_dir(spark, "country-alerts")
     q = (
@@ -130,6 +131,7 @@ def dedup_batch_writer(out: str):
 
 
 def stream_record_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The topic without repeated records: first arrival per record index."""
     use_utc(spark)
     work = new_work_dir(spark, "record-dedup")
     q = (

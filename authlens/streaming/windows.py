@@ -123,6 +123,7 @@ def sliding_attack_windows(messages: DataFrame) -> DataFrame:
 
 
 def sliding_attack_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming attack-address logins per country in sliding one-hour windows."""
     use_utc(spark)
     work = new_work_dir(spark, "sliding-attacks")
     table = KeyedTable(f"{work}/windows", SLIDING_SCHEMA, ["country", "window_start"], BATCH_ORDER)
@@ -256,6 +257,7 @@ def reason_counts(messages: DataFrame) -> DataFrame:
 
 
 def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming running counts of messages per reason (accepted included)."""
     use_utc(spark)
     work = new_work_dir(spark, "reject-counts")
     q = _run_complete(reason_counts(topic_stream(spark, base)), f"{work}/counts", f"{work}/checkpoint")
@@ -268,6 +270,7 @@ def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hour_counts(messages: DataFrame) -> DataFrame:
+    """Streaming counts of logins, failures, attack logins and takeovers per hour of day."""
     f = feature_stream(messages)
     return f.groupBy("login_hour").agg(
         F.count(F.lit(1)).alias("logins"),
@@ -278,6 +281,7 @@ def hour_counts(messages: DataFrame) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly dashboard counts once the stream has caught up."""
     use_utc(spark)
     work = new_work_dir(spark, "hourly-counts")
     q = _run_complete(hour_counts(topic_stream(spark, base)), f"{work}/counts", f"{work}/checkpoint")
