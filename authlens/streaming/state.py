@@ -102,34 +102,49 @@ def _record_index(value: F.Column) -> F.Column:
 
 
 def dedup_batch_writer(out: str):
-    """foreachBatch function: keep the earliest arrival of each record index not emitted by
-    an earlier batch; pass other messages through. Batch ``N`` only reads outputs of
-    batches before ``N`` and overwrites its own folder, so a retry has no repeated effect."""
+    """foreachBatch function: write the batch's earliest arrival of each record index, and
+    the messages without an index, to the batch's own folder.
+
+    Work per batch is proportional to the batch: no earlier output is read. A retried batch
+    overwrites its own folder, so it has no repeated effect. Readers take the earliest
+    arrival per index across batches (``deduplicated_records``).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        m = batch.select("partition", "offset", "value", "timestamp", _record_index(F.col("value")).alias("record_index"))
+        m = batch.select(
+            "partition", "offset", "value", "timestamp",
+            _record_index(F.col("value")).alias("record_index"),
+        )
         arrival = F.struct("timestamp", "partition", "offset")
         firsts = (
             m.where(F.col("record_index").isNotNull())
             .groupBy("record_index")
-            .agg(F.min_by(F.struct("partition", "offset", "value"), arrival).alias("_m"))
-            .select("_m.partition", "_m.offset", "record_index", "_m.value")
+            .agg(F.min_by(F.struct("partition", "offset", "value", "timestamp"), arrival).alias("_m"))
+            .select("_m.partition", "_m.offset", "record_index", "_m.value", "_m.timestamp")
+        )
+        passing = m.where(F.col("record_index").isNull()).select(
+            "partition", "offset", "record_index", "value", "timestamp"
         )
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(out)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            seen = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select("record_index")
-            firsts = firsts.join(seen.where(F.col("record_index").isNotNull()), "record_index", "left_anti")
-        passing = m.where(F.col("record_index").isNull()).select("partition", "offset", "record_index", "value")
-        firsts.select("partition", "offset", "record_index", "value").unionByName(passing).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/batch_id={batch_id}")
+        firsts.unionByName(passing).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return write
 
 
+def deduplicated_records(spark: SparkSession, out: str) -> DataFrame:
+    """The deduplicated stream so far: earliest arrival per record index over all batches
+    (combined map-side), plus every message without an index once."""
+    log = spark.read.parquet(out)
+    arrival = F.struct("timestamp", "partition", "offset")
+    keyed = (
+        log.where(F.col("record_index").isNotNull())
+        .groupBy("record_index")
+        .agg(F.min_by(F.struct("partition", "offset", "value"), arrival).alias("_m"))
+        .select("_m.partition", "_m.offset", "record_index", "_m.value")
+    )
+    passing = log.where(F.col("record_index").isNull()).select("partition", "offset", "record_index", "value")
+    return keyed.unionByName(passing)
+
+
 def stream_record_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The topic without repeated records: first arrival per record index."""
     use_utc(spark)
@@ -142,4 +157,4 @@ def stream_record_dedup(spark: SparkSession, base: str) -> DataFrame:
         .start()
     )
     await_caught_up(q)
-    return spark.read.parquet(f"{work}/records").drop("batch_id")
+    return deduplicated_records(spark, f"{work}/records")

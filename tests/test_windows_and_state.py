@@ -115,3 +115,25 @@ def test_sliding_attack_windows_within_late_bounds(spark, sf001, arrivals):
         assert n <= got[key][0] <= full[key][0]
         assert len(users) <= got[key][1] <= len(full[key][1])
     assert set(got) <= set(full)
+
+
+def test_record_dedup_across_many_batches(spark, sf001):
+    import tempfile
+
+    from authlens.sinks.messages import write_message_files
+    from authlens.sources.topic import message_file_stream
+
+    work = tempfile.mkdtemp(prefix="dedup-")
+    write_message_files(tables.login_messages(spark, sf001), f"{work}/topic", max_messages_per_file=500)
+    q = (
+        message_file_stream(spark, f"{work}/topic", max_files_per_trigger=1)
+        .writeStream.foreachBatch(state.dedup_batch_writer(f"{work}/out"))
+        .option("checkpointLocation", f"{work}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    many = state.deduplicated_records(spark, f"{work}/out")
+    one = state.stream_record_dedup(spark, sf001)
+    assert sorted(many.collect()) == sorted(one.collect())
+    assert len({p.name for p in __import__("pathlib").Path(f"{work}/out").iterdir() if p.name.startswith("batch_id=")}) > 1
