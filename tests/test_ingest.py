@@ -154,3 +154,21 @@ def test_page_fetch_report_matches_json(spark, tables_dir):
         for r in ingest.page_fetch_report(spark, tables_dir).collect()
     }
     assert got == expected
+
+
+def test_page_records_keep_number_text(spark, tables_dir):
+    pages = pd.read_parquet(f"{tables_dir}/login_pages.parquet")
+    expected = {}
+    for p in pages.itertuples(index=False):
+        if p.status != 200 or p.body is None or not p.body.lstrip().startswith("["):
+            continue
+        try:
+            items = json.loads(p.body, parse_float=str, parse_int=str)
+        except ValueError:
+            continue
+        for pos, item in enumerate(items):
+            if isinstance(item, dict):
+                uid = item.get("User ID")
+                expected[(int(p.page_id), pos)] = None if uid in (None, "NaN") else uid
+    got = ingest.pages_to_records(spark, tables_dir).select("page_id", "position", "user_id").collect()
+    assert {(r.page_id, r.position): r.user_id for r in got} == expected
