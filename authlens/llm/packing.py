@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authlens.llm.text import read
@@ -40,17 +40,14 @@ REMEMBERED = 500_000
 def text_encoder(ranks: dict[bytes, int], end_id: int) -> Callable[[list[str | None]], list[bytes]]:
     """Encode texts with the byte-level vocabulary ``ranks``, each followed by ``end_id``.
 
-    The split pattern never joins what stands on two sides of a single space or line break, so
-    such parts are encoded once and remembered. Texts with other white space, or two such
-    characters in a row, are encoded whole.
+    The split pattern never joins what stands on two sides of a single space, so such parts are
+    encoded once and remembered. Texts with white space beside a space, or with signs that can't be
+    printed, are encoded whole.
     """
-    import re
-
     import tiktoken
 
     special = {SPECIAL: len(ranks)}
     vocabulary = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    parts_of = re.compile(r"\n| ?[^ \n]+").findall
     end = np.uint32(end_id).tobytes()
 
     def encode(text: str) -> bytes:
@@ -59,14 +56,14 @@ def text_encoder(ranks: dict[bytes, int], end_id: int) -> Callable[[list[str | N
 
     class Known(dict):
         def __missing__(self, part: str) -> bytes:
-            self[part] = ids = encode(part)
+            self[part] = ids = encode(" " + part)
             return ids
 
     known = Known()
 
     def plain(text: str) -> bool:
-        runs = "  " in text or " \n" in text or "\n\n" in text or text.endswith(" ")
-        return not runs and text.replace("\n", "").isprintable()
+        beside = "  " in text or " \n" in text or "\n " in text or text[-1] == " " or text[0] == " "
+        return not beside and text.replace("\n", "").isprintable()
 
     def encoded(texts: list[str | None]) -> list[bytes]:
         if len(known) > REMEMBERED:
@@ -74,7 +71,8 @@ def text_encoder(ranks: dict[bytes, int], end_id: int) -> Callable[[list[str | N
         out = []
         for text in texts:
             if text and plain(text):
-                out.append(b"".join(map(known.__getitem__, parts_of(text))) + end)
+                first, *parts = text.split(" ")
+                out.append(encode(first) + b"".join(map(known.__getitem__, parts)) + end)
             else:
                 out.append(encode(text or "") + end)
         return out
@@ -226,10 +224,14 @@ def default_tokenizer() -> str:
 def document_packing(spark: SparkSession, tables: str) -> DataFrame:
     """Which part of each document stands where in which sequence, with a checksum of its ids."""
     records = packed_records(read(spark, tables, "documents"), default_tokenizer())
-    pieces = records.select("sequence_id", "offset", "ids", F.explode("pieces").alias("piece"))
-    at, n = (F.col("piece.offset") - F.col("offset")) * ID_BYTES + 1, F.col("piece.length") * ID_BYTES
-    own = F.substring("ids", at.cast("int"), n.cast("int"))
+
+    def checksum(piece: Column) -> Column:
+        at, n = (piece["offset"] - F.col("offset")) * ID_BYTES + 1, piece["length"] * ID_BYTES
+        return F.crc32(F.substring("ids", at.cast("int"), n.cast("int")))
+
+    summed = F.transform("pieces", lambda piece: F.struct(piece.alias("own"), checksum(piece).alias("crc32")))
+    pieces = records.select("sequence_id", F.explode(summed).alias("piece"))
     return pieces.select(
-        "piece.doc_id", "piece.start", "piece.length", F.crc32(own).alias("ids_crc32"), "piece.doc_tokens",
-        "sequence_id", "piece.offset",
+        "piece.own.doc_id", "piece.own.start", "piece.own.length", F.col("piece.crc32").alias("ids_crc32"),
+        "piece.own.doc_tokens", "sequence_id", "piece.own.offset",
     )
