@@ -75,14 +75,14 @@ def remove_repeated_passages(
     occurrences = passages.select("hash", place.alias("_place"), "lines", F.pmod("_text", F.lit(SALTS)).cast("int").alias("_salt"))
     removed = occurrences.join(repeated, ["hash", "_salt"]).where(~F.col("_place").eqNullSafe(F.col("_kept")))
     removed = removed.groupBy("_place._id", "_place._text").agg(F.collect_set(F.struct("_place.first", "lines")).alias("_removed"))
-    found = docs.select("*", *key).join(removed, ["_id", "_text"], "left")
+    found = docs.select(F.struct("*").alias("_own"), *key).join(removed, ["_id", "_text"], "left")
+    text = F.col("_own.text")
     gone = lambda i: F.exists("_removed", lambda c: (i + 1 >= c["first"]) & (i + 1 < c["first"] + c["lines"]))
-    rest = F.array_join(F.filter(lines, lambda _, i: ~gone(i)), "\n")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~gone(i)), "\n")
     count = F.aggregate("_removed", F.lit(0), lambda total, c: total + c["lines"])
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest).alias("text")
-    return found.select(
-        *(text if c == "text" else F.col(c) for c in docs.columns), F.coalesce(count, F.lit(0)).alias("removed_lines")
-    )
+    new = F.when(F.col("_removed").isNull(), text).otherwise(rest)
+    own = [(new if c == "text" else F.col("_own")[c]).alias(c) for c in docs.columns if c != "removed_lines"]
+    return found.select(*own, F.coalesce(count, F.lit(0)).alias("removed_lines"))
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

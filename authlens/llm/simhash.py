@@ -93,12 +93,13 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     bits, directly or through others that do."""
     met = meeting_halves(fingerprints)
     rest = F.when(F.col("flipped"), ball(HALF, 1)).otherwise(ball(HALF, 2))
-    other = F.when(F.col("side") == 0, F.shiftleft(F.lit(1).cast("long"), HALF)).otherwise(F.lit(1).cast("long"))
-    own = F.when(F.col("side") == 0, F.lit((1 << HALF) - 1)).otherwise(F.shiftleft(F.lit((1 << HALF) - 1).cast("long"), HALF))
-    whole = F.when(F.col("side") == 0, F.col("variant")).otherwise(F.shiftleft("variant", HALF))
-    base = F.col("fp").bitwiseAND(F.bitwise_not(own)).bitwiseOR(whole)
-    variants = met.select("fp", base.alias("_base"), other.alias("_unit"), F.explode(rest).alias("_mask")).select(
-        "fp", F.col("_base").bitwiseXOR(F.col("_mask") * F.col("_unit")).alias("variant")
+    low = F.lit((1 << HALF) - 1)
+    variants = met.select("fp", "side", "variant", F.explode(rest).alias("_mask")).select(
+        "fp",
+        F.when(
+            F.col("side") == 0,
+            F.col("fp").bitwiseAND(F.bitwise_not(low)).bitwiseXOR(F.shiftleft("_mask", HALF)).bitwiseOR(F.col("variant")),
+        ).otherwise(F.col("fp").bitwiseAND(low).bitwiseXOR(F.col("_mask")).bitwiseOR(F.shiftleft("variant", HALF))).alias("variant"),
     )
     linked = variants.select("fp", F.min("fp").over(Window.partitionBy("variant")).alias("_first"))
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("_first"))) <= MAX_DISTANCE
@@ -111,19 +112,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose fingerprints differ in at most four bits, directly
     or through other documents.
 
-    Returns a row per document: ``doc_id``, ``fp`` and ``component_id``, the smallest ``doc_id`` of
-    its group (its own if it has no duplicate; null only if the group has no other id). Repeated
-    rows and repeated ids are grouped by their texts like any others. Copies share a fingerprint and
-    are compared once, whatever their number.
+    Returns a row per document: ``doc_id``, ``text_hash``, ``fp``, ``component_id`` (the smallest
+    ``doc_id`` of its group, its own if it has no duplicate; null only if the group has no other) and
+    ``chosen``, whether it is the group's first by id and hash. Repeated rows and repeated ids are
+    grouped by their texts like any others. Copies share a fingerprint and are compared once, whatever
+    their number. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    fingerprints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash(F.col("text"), shingle_words).alias("fp"))
+    rows = rows.checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    fingerprints = rows.groupBy("fp").agg(first).checkpoint()
     groups = connected_components(fingerprints.select(F.col("fp").alias("node")), fingerprint_links(fingerprints))
     named = fingerprints.join(groups.withColumnRenamed("node", "fp"), "fp")
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("fp", "component_id")
-    return rows.join(classes, "fp").select("doc_id", "fp", "component_id")
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    classes = named.drop("first").join(smallest, "component").select("fp", "first")
+    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return rows.join(classes, "fp").select(
+        "doc_id", "text_hash", "fp", F.col("first.doc_id").alias("component_id"), chosen.alias("chosen")
+    )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns."""
+    chosen = near_duplicates(docs, shingle_words).where("chosen").select(
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.col("text_hash").alias("_hash")
+    )
+    own = docs.select(
+        F.struct("*").alias("_own"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_hash")
+    )
+    # Repeated rows match together, so the first of them is taken.
+    copy = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_hash"))
+    kept = own.join(chosen.distinct(), ["_id", "_hash"], "left_semi").withColumn("_copy", copy).where(F.col("_copy") == 1)
+    return kept.select("_own.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
