@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from authlens.llm.text import read
 from authlens.session import checkpoint_root
@@ -52,7 +53,7 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def packed(vectors: pd.Series) -> pd.Series:
     """Unit vectors in half precision."""
     units = (np.asarray(v, dtype=np.float64) for v in vectors)
@@ -180,7 +181,7 @@ def build_index(
     return VectorIndex(members, graph.persist(StorageLevel.MEMORY_AND_DISK))
 
 
-@F.pandas_udf("array<struct<other:long,near:float>>")
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("other", T.LongType()), T.StructField("near", T.FloatType())])))
 def visit(unit: pd.Series, worst: pd.Series, others: pd.Series, units: pd.Series) -> pd.Series:
     """The neighbours that are nearer to a query than the worst it keeps."""
     out = []
