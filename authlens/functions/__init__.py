@@ -4,8 +4,6 @@ Python UDFs) and are safe with ANSI mode on."""
 from authlens.functions.fields import (
     account_takeover_int,
     first_word_or_other,
-    login_date_of,
-    login_hour_of,
     login_time_of,
     parse_user_id,
     timestamp_valid,
@@ -25,8 +23,6 @@ __all__ = [
     "ip_int32",
     "ipv4_valid",
     "ipv6_below_2_63",
-    "login_date_of",
-    "login_hour_of",
     "login_time_of",
     "octets_number",
     "parse_user_id",

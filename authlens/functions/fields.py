@@ -34,16 +34,6 @@ def timestamp_valid(ts: Column) -> Column:
     )
 
 
-def login_hour_of(ts: Column) -> Column:
-    """Hour of day as written in a valid timestamp text (independent of the session zone)."""
-    return F.when(timestamp_valid(ts), F.substring(ts, 12, 2).cast("int"))
-
-
-def login_date_of(ts: Column) -> Column:
-    """Calendar date as written in a valid timestamp text."""
-    return F.when(timestamp_valid(ts), F.to_date(F.substring(ts, 1, 10), "yyyy-MM-dd"))
-
-
 def login_time_of(ts: Column) -> Column:
     """Login time as a timestamp_ntz holding the wall-clock value written (no zone shift)."""
     return F.when(

@@ -34,16 +34,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (column ``node``) and undirected ``edges`` (``src``, ``dst``) -> (node,
-    component) with component = the smallest node id in the component."""
+    component) with component = the smallest node id in the component. Runs until the edges no
+    longer change."""
     checkpoint_root(nodes.sparkSession)
     e = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct()
     e = e.checkpoint()
     previous = None
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         # A full round that leaves the edge set unchanged is the fixed point (every node
         # linked only to its component's smallest id). Compare the edge count and the XOR of

@@ -8,33 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from authlens.session import checkpoint_root
 
-def dense_positions(df: DataFrame, column: str, out: str, bucket_width: int = 1 << 16) -> DataFrame:
-    """Add ``out``: the 0-based rank of ``column`` (distinct, non-null bigint values).
 
-    Values are cut into fixed-width buckets; a row's rank is the number of rows in lower
-    buckets (a running sum over the small per-bucket count table) plus its rank within its
-    bucket (a window per bucket, at most ``bucket_width`` rows). No window ever covers the
-    whole table.
+def dense_positions(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in the ``order`` of some columns.
+
+    Rows are sorted into ranges, one per task, and numbered there; the row counts of the earlier
+    ranges are added. Only those counts, one per task, are ever in one place. The sorted rows are
+    checkpointed, so that a task that runs again can't move any position.
     """
-    b = F.floor(F.col(column) / F.lit(bucket_width))
-    staged = df.withColumn("_dp_bucket", b)
-    counts = staged.groupBy("_dp_bucket").agg(F.count(F.lit(1)).alias("_dp_n"))
-    before = counts.withColumn(
-        "_dp_base",
-        F.coalesce(
-            F.sum("_dp_n").over(
-                Window.orderBy("_dp_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_dp_bucket", "_dp_base")
-    local = staged.withColumn(
-        "_dp_local", F.row_number().over(Window.partitionBy("_dp_bucket").orderBy(column)) - 1
-    )
-    return local.join(before, "_dp_bucket").withColumn(
-        out, (F.col("_dp_base") + F.col("_dp_local")).cast("bigint")
-    ).drop("_dp_bucket", "_dp_base", "_dp_local")
+    checkpoint_root(df.sparkSession)
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = sorted_rows.withColumn("_dp_id", F.monotonically_increasing_id()).checkpoint()
+    # That id holds the number of the partition, then that of the row in 33 bits.
+    part, place = F.shiftright("_dp_id", 33), F.col("_dp_id").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = rows.groupBy(part.alias("_dp_part")).agg(F.count(F.lit(1)).alias("_dp_n"))
+    earlier = Window.orderBy("_dp_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_dp_part", F.coalesce(F.sum("_dp_n").over(earlier), F.lit(0)).alias("_dp_start"))
+    placed = rows.withColumn("_dp_part", part).join(F.broadcast(starts), "_dp_part")
+    return placed.withColumn(out, F.col("_dp_start") + place).drop("_dp_part", "_dp_start", "_dp_id")
 
 
 def rank_within_key(

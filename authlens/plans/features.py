@@ -65,8 +65,8 @@ def accepted_logins(records: DataFrame) -> DataFrame:
     """Accepted landed rows, each ``record_index`` once, with features and login time.
 
     Columns: record_index, the 12 feature columns, ip_text (address as written),
-    browser_name_version, os_name_version, round_trip_ms, login_time (timestamp_ntz as
-    written), login_date. Rows are filtered and projected before the deduplicating shuffle,
+    browser_name_version, os_name_version, round_trip_ms, takeover_label and attack_label (the
+    flags as stored, null if unknown), login_time (timestamp_ntz as written), login_date. Rows are filtered and projected before the deduplicating shuffle,
     so only accepted rows and needed columns are exchanged; copies of a row share its
     ``record_index`` and are identical, so which copy survives does not matter.
     """
@@ -81,6 +81,8 @@ def accepted_logins(records: DataFrame) -> DataFrame:
             F.col("browser_name_version"),
             F.col("os_name_version"),
             F.col("round_trip_ms"),
+            F.col("is_account_takeover").alias("takeover_label"),
+            F.col("is_attack_ip").alias("attack_label"),
             *login_time_columns(),
         ],
     )

@@ -3,7 +3,7 @@ detection, gap checks)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.functions.json_codec import record_to_json
@@ -57,44 +57,31 @@ def csv_page_serving(spark: SparkSession, base: str) -> DataFrame:
     return csv_pages(scan_lines(tables.login_csv_lines(spark, base)))
 
 
-def csv_messages(lines: DataFrame) -> DataFrame:
-    """One JSON message per data line, keyed by (file_name, line_no), in file/line order."""
-    rec = scan_lines(lines)
-    return rec.select("file_name", "line_no", record_to_json().alias("value")).orderBy(
-        "file_name", "line_no"
-    )
+def publish_in_order(messages: DataFrame, order: list[str], topic_path: str) -> DataFrame:
+    """Write ``value`` and nothing else of ``messages`` to unkeyed message files (partition 0), with
+    dense offsets in the order of some columns. Rerunning overwrites the same folder.
+
+    Returns what was written: those columns and the ``value`` read back by offset.
+    """
+    numbered = dense_positions(messages, order, "offset")
+    key, partition = F.lit(None).cast("binary").alias("key"), F.lit(0).alias("partition")
+    write_message_files(numbered.select(key, "value", partition, "offset"), topic_path)
+    published = messages.sparkSession.read.parquet(topic_path).select("offset", "value")
+    return numbered.select("offset", *order).join(published, "offset").select(*order, "value")
 
 
-def publish_csv_replay(lines: DataFrame, topic_path: str) -> None:
-    """Replay CSV data lines into message files (unkeyed, partition 0), offsets dense in
-    (file_name, line_no) order. Rerunning overwrites the same folder."""
+def publish_csv_replay(lines: DataFrame, topic_path: str) -> DataFrame:
+    """Replay CSV data lines into message files, one JSON message each, in the order of files and
+    lines, and return them with their file position."""
     rec = scan_lines(lines).select("file_name", "line_no", record_to_json().alias("value"))
-    per_file = rec.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    starts = per_file.withColumn(
-        "_start",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    within = rank_within_key(
-        rec, ["file_name"], ["line_no"], F.floor(F.col("line_no") / F.lit(1 << 16)), "_pos"
-    )
-    msgs = within.join(starts, "file_name").select(
-        F.lit(None).cast("binary").alias("key"),
-        "value",
-        F.lit(0).alias("partition"),
-        (F.col("_start") + F.col("_pos")).alias("offset"),
-    )
-    write_message_files(msgs, topic_path)
+    return publish_in_order(rec, ["file_name", "line_no"], topic_path)
 
 
 def csv_replay_publish(spark: SparkSession, base: str) -> DataFrame:
     """Replay the CSV export into unkeyed message files (one message per data line) and
     return the messages with their file position."""
     lines = tables.login_csv_lines(spark, base)
-    publish_csv_replay(lines, new_work_dir(spark, "csv-replay") + "/topic")
-    return csv_messages(lines)
+    return publish_csv_replay(lines, new_work_dir(spark, "csv-replay") + "/topic")
 
 
 def csv_profile_load(spark: SparkSession, base: str) -> DataFrame:
@@ -170,26 +157,16 @@ def page_messages(pages: DataFrame) -> DataFrame:
     return rec.select("page_id", "position", record_to_json(cols).alias("value"))
 
 
-def publish_pages(pages: DataFrame, topic_path: str) -> None:
-    """Publish every record of the record pages as an unkeyed message (partition 0), offsets
-    dense in (page_id, position) order. Non-array pages yield nothing; the run ends when the
-    pages are exhausted. Rerunning overwrites the same folder."""
-    msgs = page_messages(pages).withColumn(
-        "_order", F.col("page_id") * F.lit(1 << 20) + F.col("position")
-    )
-    numbered = dense_positions(msgs, "_order", "offset")
-    write_message_files(
-        numbered.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(0).alias("partition"), "offset"),
-        topic_path,
-    )
+def publish_pages(pages: DataFrame, topic_path: str) -> DataFrame:
+    """Publish every record of the record pages as an unkeyed message, in (page_id, position) order,
+    and return the messages with their page position. Other pages yield nothing."""
+    return publish_in_order(page_messages(pages), ["page_id", "position"], topic_path)
 
 
 def page_ingest_publish(spark: SparkSession, base: str) -> DataFrame:
     """Publish the fetched pages to unkeyed message files and return the messages with their
     page position."""
-    pages = tables.login_pages(spark, base)
-    publish_pages(pages, new_work_dir(spark, "page-ingest") + "/topic")
-    return page_messages(pages)
+    return publish_pages(tables.login_pages(spark, base), new_work_dir(spark, "page-ingest") + "/topic")
 
 
 # ---------------------------------------------------------------- topic
@@ -199,7 +176,7 @@ def records_as_messages(records: DataFrame) -> DataFrame:
     """Each distinct record as an unkeyed JSON message; offset = rank of record_index."""
     distinct = records.dropDuplicates(["record_index"])
     msgs = distinct.select("record_index", record_to_json().alias("value"))
-    numbered = dense_positions(msgs, "record_index", "offset")
+    numbered = dense_positions(msgs, ["record_index"], "offset")
     return numbered.select("offset", "record_index", F.lit(None).cast("binary").alias("key"), "value")
 
 

@@ -101,7 +101,7 @@ def stratified_sample(records: DataFrame, fraction: float = 0.01, seed: int = 42
     each country stratum (null country is a stratum).
 
     Logins of a stratum are put in a random order (a 64-bit hash of seed and index) and
-    taken systematically: with a random start ``u``, the login at 0-based position ``r`` is
+    taken systematically: with the stratum's own random start ``u``, the login at 0-based position ``r`` is
     taken when ``floor(fraction*(r+1) + u)`` exceeds ``floor(fraction*r + u)``. Every login
     has inclusion probability ``fraction``, and a stratum of ``n`` logins yields
     ``floor(fraction*n)`` or ``ceil(fraction*n)`` rows. Positions are computed per
@@ -110,14 +110,14 @@ def stratified_sample(records: DataFrame, fraction: float = 0.01, seed: int = 42
     rows = accepted_rows(records).select("record_index", "country", "user_id")
     rows = rows.dropDuplicates(["record_index"]).withColumn("_h", _unit_hash(seed, "record_index"))
     ranked = rank_within_key(rows, ["country"], ["_h", "record_index"], F.floor(F.col("_h") * 1024), "_r")
-    start = F.xxhash64(F.lit(seed), F.lit("start")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    start = F.xxhash64(F.lit(seed), F.coalesce(F.concat(F.lit("="), F.col("country")), F.lit(""))).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
     r = F.col("_r").cast("double")
     take = F.floor(F.lit(fraction) * (r + 1) + start) > F.floor(F.lit(fraction) * r + start)
     return ranked.where(take).select("record_index", "country", "user_id")
 
 
 def stratified_login_sample(spark: SparkSession, base: str) -> DataFrame:
-    """1% sample of logins drawn independently within each country."""
+    """1% sample of logins drawn within each country, independently of the others."""
     return stratified_sample(tables.login_records(spark, base))
 
 

@@ -3,15 +3,11 @@ streaming state."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_FALLBACK_DIRS: dict[int, str] = {}
-
-
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC so login times are shown as written."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -20,28 +16,18 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system path set by the deployment. Only when it
-    is unset (a local session, as in tests) a private folder is created and registered.
+    A cluster must name one that all its machines share. Only a local session may leave it unset;
+    it then gets a private folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        key = id(sc)
-        if key not in _FALLBACK_DIRS:
-            _FALLBACK_DIRS[key] = tempfile.mkdtemp(prefix="authlens-checkpoints-")
-        root = _FALLBACK_DIRS[key]
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="authlens-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder path under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/authlens/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:") :] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)
-    return path
+    """A path under the checkpoint root that no other run uses."""
+    return f"{checkpoint_root(spark)}/authlens/{purpose}-{uuid.uuid4().hex[:12]}"

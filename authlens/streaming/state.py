@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from authlens.functions.json_codec import one_json_value
 from authlens.session import new_work_dir, use_utc
 from authlens.streaming.common import await_caught_up, feature_stream, topic_stream
 
@@ -92,9 +93,11 @@ def _record_index(value: F.Column) -> F.Column:
     """The integer ``index`` of a JSON object value, else null."""
     text = value.cast("string")
     parsed = F.from_json(
-        text, "index BIGINT, _corrupt_record STRING", {"columnNameOfCorruptRecord": "_corrupt_record"}
+        text,
+        "index BIGINT, _corrupt_record STRING",
+        {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
     )
-    is_object = F.startswith(F.ltrim(text), F.lit("{"))
+    is_object = text.rlike(r"\A\s*+\{") & one_json_value(text)
     return F.when(
         F.is_valid_utf8(value) & is_object & parsed.isNotNull() & parsed["_corrupt_record"].isNull(),
         parsed["index"],

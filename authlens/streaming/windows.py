@@ -144,8 +144,13 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
-def user_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Session windows per user: logins closer than ``gap`` form one session."""
+def user_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Session windows per user: logins less than ``gap_minutes`` apart form one session.
+
+    Spark joins windows that only touch. Login times have whole milliseconds, so windows one
+    millisecond shorter keep logins apart that lie exactly the gap apart.
+    """
+    gap = f"{gap_minutes * 60_000 - 1} milliseconds"
     f = feature_stream(messages, carry=("login_time",)).withWatermark("login_time", WATERMARK)
     agg = f.groupBy("user_id", F.session_window("login_time", gap)).agg(
         F.count(F.lit(1)).alias("logins"),
@@ -155,7 +160,7 @@ def user_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     return agg.select(
         "user_id",
         F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
+        (F.col("session_window.end") + F.expr("INTERVAL 0.001 SECONDS")).alias("session_end"),
         "logins",
         "failures",
         F.size("_countries").cast("long").alias("countries"),

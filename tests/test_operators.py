@@ -74,7 +74,7 @@ def test_dense_positions_and_ranks(spark):
     rng = random.Random(9)
     values = rng.sample(range(10**6), 500)
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    got = {r.v: r.pos for r in dense_positions(df, "v", "pos", bucket_width=1000).collect()}
+    got = {r.v: r.pos for r in dense_positions(df, ["v"], "pos").collect()}
     assert got == {v: i for i, v in enumerate(sorted(values))}
     keyed = spark.createDataFrame([(v % 3, v) for v in values], "k long, v long")
     ranked = rank_within_key(keyed, ["k"], ["v"], F.floor(F.col("v") / 5000), "r").collect()
