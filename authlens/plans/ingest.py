@@ -123,7 +123,8 @@ def fetch_report(pages: DataFrame) -> DataFrame:
     el = k.select(
         "page_id", "kind", F.size("elements").alias("_n"), F.explode_outer("elements").alias("element")
     )
-    idx = F.get_json_object(F.col("element"), "$.index").try_cast("bigint")
+    # Elements may hold the bare token NaN, which get_json_object refuses.
+    idx = F.from_json(F.col("element"), "index STRING")["index"].try_cast("bigint")
     agg = el.groupBy("page_id", "kind").agg(
         F.max("_n").cast("int").alias("record_count"),
         F.min(idx).alias("first_index"),

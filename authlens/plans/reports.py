@@ -238,6 +238,40 @@ def stuffing_addresses(lg: DataFrame, min_users: int = 10) -> DataFrame:
     return agg.where(F.col("failed_users") >= min_users)
 
 
+# Ways in which each user's logins are spread when they look up the user's first entry.
+USER_SALTS = 16
+
+
+def accounts_entered_by_attackers(lg: DataFrame) -> DataFrame:
+    """Users with a successful login from an address that any login marks as an attack address, with
+    those entries and what the user did afterwards. Only a stored takeover label confirms one."""
+    attack_ips = lg.where("is_attack_ip").select("ip_text").distinct()
+    entries = lg.where("login_successful").join(attack_ips, "ip_text", "left_semi")
+    entered = entries.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(~F.col("is_attack_ip")).alias("unmarked_entries"),
+        F.countDistinct("ip_text").alias("addresses"),
+        F.min("login_time").alias("first_entry"),
+        F.max("login_time").alias("last_entry"),
+        F.coalesce(F.max("takeover_label"), F.lit(False)).alias("confirmed"),
+    )
+    salts = F.explode(F.sequence(F.lit(0), F.lit(USER_SALTS - 1))).alias("_salt")
+    firsts = entered.select("user_id", "first_entry", salts)
+    later = lg.select("user_id", "login_time", F.pmod("record_index", F.lit(USER_SALTS)).cast("int").alias("_salt"))
+    later = later.join(firsts, ["user_id", "_salt"]).where(F.col("login_time") > F.col("first_entry"))
+    since = later.groupBy("user_id").agg(F.count(F.lit(1)).alias("logins_since"))
+    return entered.join(since, "user_id", "left").select(
+        "user_id", "entries", "unmarked_entries", "addresses", F.col("first_entry").cast("timestamp").alias("first_entry"),
+        F.col("last_entry").cast("timestamp").alias("last_entry"), F.coalesce("logins_since", F.lit(0)).alias("logins_since"),
+        "confirmed",
+    )
+
+
+def compromised_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The accounts to lock after an attack."""
+    return accounts_entered_by_attackers(logins(spark, base))
+
+
 def credential_stuffing_ips(spark: SparkSession, base: str) -> DataFrame:
     """Addresses failing logins for at least ten users in one day."""
     return stuffing_addresses(logins(spark, base))

@@ -9,6 +9,7 @@ LOGIN_MESSAGES = "login_messages"
 LOGIN_PAGES = "login_pages"
 LOGIN_CSV_LINES = "login_csv_lines"
 LOGIN_PROFILES = "login_profiles"
+LOGIN_TOPIC = "login_topic"
 
 
 def table_path(base: str, name: str) -> str:

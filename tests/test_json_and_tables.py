@@ -12,6 +12,7 @@ from authlens.operators.indexing import apply_index, fit_index
 from authlens.plans.features import message_features, message_rejects
 from authlens.plans.ingest import publish_pages
 from authlens.plans.models import _train_and_score, risk_scores
+from authlens.plans.reports import accounts_entered_by_attackers
 from authlens.sinks.keyed_table import KeyedTable
 from authlens.sources.csv_lines import line_report
 from authlens.sources.pages import page_records
@@ -128,3 +129,15 @@ def test_classifier_takes_any_number_of_categories(spark):
     )
     scored = _train_and_score(frame, "known", ["one"])
     assert scored.count() == 2000 and scored.where("label IS NULL").count() == 286
+
+
+def test_accounts_entered_by_attackers(spark):
+    rows = [  # record, user, hour, address, attack, success, takeover label
+        (1, 1, 9, "x", True, False, None), (2, 2, 10, "x", False, True, None), (3, 2, 11, "y", False, False, True),
+        (4, 2, 10, "y", False, True, True), (5, 3, 12, "z", True, True, True), (6, 4, 13, "y", False, True, True),
+    ]
+    logins = spark.createDataFrame(
+        rows, "record_index long, user_id long, hour int, ip_text string, is_attack_ip boolean, login_successful boolean, takeover_label boolean"
+    ).selectExpr("*", "make_timestamp_ntz(2026, 4, 1, hour, 0, 0) AS login_time")
+    found = {r.user_id: (r.entries, r.unmarked_entries, r.addresses, r.logins_since, r.confirmed) for r in accounts_entered_by_attackers(logins).collect()}
+    assert found == {2: (1, 1, 1, 1, False), 3: (1, 0, 1, 0, True)}
