@@ -207,7 +207,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> Da
         return pd.DataFrame(out, columns=["lang", "score", "spans"])
 
     kind = "lang string, score double, spans array<struct<lang:string,start:long,end:long>>"
-    return docs.withColumn("language", F.pandas_udf(label, kind)(F.col("text").cast("string")))
+    # Marked so that the optimizer doesn't repeat it in every filter and column that reads the struct.
+    labelled = F.pandas_udf(label, kind).asNondeterministic()
+    return docs.withColumn("language", labelled(F.col("text").cast("string")))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
