@@ -43,20 +43,21 @@ def spot_signatures(text: Column) -> Column:
     common = lambda word: word.isin(*COMMON)
     after_common = lambda word, i: (i > 0) & common(F.try_element_at(word, F.greatest(i, F.lit(1))))
 
-    def chains(content: Column) -> Column:
-        places = F.size(F.filter(content, lambda c: c["spot"]))
-        chain = lambda c, i: F.when(
-            c["spot"] | (places < FEW), F.hash(c["word"], F.try_element_at(content, i + 2)["word"])
-        )
-        return F.filter(F.transform(content, chain), lambda x: x.isNotNull())
-
     def content(word: Column) -> Column:
         marked = F.transform(word, lambda x, i: F.struct(x.alias("word"), after_common(word, i).alias("spot")))
         return F.filter(marked, lambda c: ~common(c["word"]))
 
-    found = let(words, lambda word: let(content(word), chains))
-    alone = F.array(F.hash(F.lit(""))).cast("array<int>")
-    return F.sort_array(F.array_distinct(F.when((F.size(found) == 0) & (F.size(words) > 0), alone).otherwise(found)))
+    def chains(content: Column, places: Column) -> Column:
+        chain = lambda c, i: F.when(c["spot"] | (places < FEW), F.hash(c["word"], F.try_element_at(content, i + 2)["word"]))
+        return F.filter(F.transform(content, chain), lambda x: x.isNotNull())
+
+    def signatures(word: Column) -> Column:
+        places = lambda content: F.size(F.filter(content, lambda c: c["spot"]))
+        found = let(content(word), lambda own: let(places(own), lambda n: chains(own, n)))
+        alone = F.array(F.hash(F.lit("")))
+        return let(found, lambda x: F.when((F.size(x) == 0) & (F.size(word) > 0), alone).otherwise(x))
+
+    return F.sort_array(F.array_distinct(let(words, signatures)))
 
 
 def fingerprint(signatures: Column) -> Column:
