@@ -181,6 +181,12 @@ def takeover_windows(lg: DataFrame, hours: int = 24) -> DataFrame:
     span = F.expr(f"INTERVAL {hours} HOURS")
     zero = F.lit(0).cast("long")
     takeovers = lg.where(F.col("is_account_takeover") == 1)
+    # Only logins on the days that some window of the same user touches can count.
+    t = F.col("login_time")
+    days = takeovers.select("user_id", F.explode(F.sequence(F.to_date(t - span), F.to_date(t))).alias("_day")).distinct()
+    near = (F.col("l.user_id") == F.col("d.user_id")) & (F.to_date("l.login_time") == F.col("d._day"))
+    lg = lg.alias("l").join(days.alias("d"), near, "left_semi").checkpoint()
+    takeovers = lg.where(F.col("is_account_takeover") == 1)
     logins_rows = lg.select(
         "user_id", F.col("login_time").alias("t"), F.lit(1).alias("tie"),
         F.lit(1).cast("long").alias("n"), (~F.col("login_successful")).cast("long").alias("f"),

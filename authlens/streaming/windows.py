@@ -72,25 +72,34 @@ FAILED_WINDOW_SCHEMA = T.StructType(
 )
 
 
-def start_failed_windows_append(messages: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def start_failed_windows_append(
+    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Brute-force watch: append each finished window with a failed login to Parquet."""
     agg = failed_window_counts(messages).where(F.col("failures") > 0)
-    return (
-        agg.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .start(path)
-    )
+    w = agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start(path)
 
 
 def failed_login_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Failed logins per user in 10-minute windows, current state of every window after
-    the whole topic has been processed."""
+    """Failed logins per user in 10-minute windows: those that the stream has finished and
+    appended, and those still open when it caught up."""
     use_utc(spark)
     work = new_work_dir(spark, "failed-windows")
-    table = KeyedTable(f"{work}/windows", FAILED_WINDOW_SCHEMA, ["user_id", "window_start"], BATCH_ORDER)
-    q = _run_upserts(failed_window_counts(topic_stream(spark, base)), table, f"{work}/checkpoint", {"availableNow": True})
+    q = start_failed_windows_append(
+        topic_stream(spark, base), f"{work}/windows", f"{work}/checkpoint", {"availableNow": True}
+    )
     await_caught_up(q)
-    return table.read(spark).where(F.col("failures") > 0)
+    finished = spark.read.schema(FAILED_WINDOW_SCHEMA).parquet(f"{work}/windows")
+    # Windows that end after the last watermark have not been appended yet.
+    progress = q.lastProgress
+    watermark = progress["eventTime"].get("watermark") if progress else None
+    current = failed_window_counts(tables.login_messages(spark, base)).where(F.col("failures") > 0)
+    if watermark:
+        current = current.where(F.col("window_end") > F.lit(watermark).cast("timestamp"))
+    return finished.unionByName(current)
 
 
 SLIDING_SCHEMA = T.StructType(
