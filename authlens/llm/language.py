@@ -142,8 +142,10 @@ def label_words(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.nd
     """Viterbi labels for the words of many texts; text ``i`` has words ``firsts[i]`` up to
     ``firsts[i + 1]``.
 
-    Most texts have one language, which shows without the word by word pass: if no run of words
-    speaks for another language by the penalty or more, no change can pay.
+    Most texts have one language, which shows without the word by word pass. A path through ``n``
+    runs of words in other languages changes at least ``n - 1`` times, and a single run over the whole
+    text can't beat the main language. So if no run speaks for another language by half the penalty
+    or more, no change can pay.
     """
     lengths = np.diff(firsts)
     full = np.flatnonzero(lengths)
@@ -159,7 +161,7 @@ def label_words(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.nd
         # Texts are set apart by more than any lead, so each running minimum starts anew.
         apart = (np.ptp(before[:, language]) + 1.0) * text
         lowest = np.minimum.accumulate(before[:-1, language] - apart) + apart
-        changes |= np.maximum.reduceat(lead[:, language] - lowest, firsts[full]) > penalty - 1e-6
+        changes |= np.maximum.reduceat(lead[:, language] - lowest, firsts[full]) > penalty / 2 - 1e-6
     labels = main
     for i in np.flatnonzero(changes):
         words = slice(firsts[full[i]], firsts[full[i]] + lengths[full[i]])
