@@ -13,33 +13,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm.text import let, read, word_count
+from authlens.llm.text import let, read
 
 # Ways in which the occurrences of one chunk are spread when they look up whether it repeats.
 SALTS = 16
 
 
 def line_chunks(lines: Column, mean_lines: int, passage_words: int) -> Column:
-    """Cut an array of lines into chunks: an array of ``first`` (line, from 1) and ``lines``.
+    """Cut an array of lines into chunks: an array of ``first`` (line, from 1), ``lines``, ``words``
+    (parts between spaces) and ``hash``.
 
     A chunk ends after a line if the hash of that line and the one before it is a multiple of
     ``mean_lines``, and around lines of ``passage_words`` words or more.
     """
-    marked = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), (word_count(x) >= passage_words).alias("long")))
+    words = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1
+    counted = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), words(x).alias("words")))
 
     def ends(line: Column) -> Column:
         at = lambda i: F.try_element_at(line, i)
         rolling = lambda i: F.xxhash64(F.when(i > 1, at(F.greatest(i - 1, F.lit(1)))["hash"]), at(i)["hash"])
+        long = lambda i: at(i)["words"] >= passage_words
         return F.filter(
             F.sequence(F.lit(1), F.size(line)),
-            lambda i: (i == F.size(line)) | at(i)["long"] | at(i + 1)["long"] | (F.pmod(rolling(i), F.lit(mean_lines)) == 0),
+            lambda i: (i == F.size(line)) | long(i) | long(i + 1) | (F.pmod(rolling(i), F.lit(mean_lines)) == 0),
         )
 
-    def chunks(end: Column) -> Column:
-        first = lambda k: F.when(k > 0, F.try_element_at(end, F.greatest(k, F.lit(1)))).otherwise(0) + 1
-        return F.transform(end, lambda last, k: F.struct(first(k).alias("first"), (last - first(k) + 1).alias("lines")))
+    def chunks(line: Column, end: Column) -> Column:
+        def chunk(last: Column, k: Column) -> Column:
+            first = F.when(k > 0, F.try_element_at(end, F.greatest(k, F.lit(1)))).otherwise(0) + 1
+            own = F.slice(line, first, last - first + 1)
+            total = F.aggregate(own, F.lit(0), lambda total, x: total + x["words"])
+            return F.struct(
+                first.alias("first"), (last - first + 1).alias("lines"), total.alias("words"), F.xxhash64(own["hash"]).alias("hash")
+            )
 
-    return let(marked, lambda line: let(ends(line), chunks))
+        return F.transform(end, chunk)
+
+    return let(counted, lambda line: let(ends(line), lambda end: chunks(line, end)))
+
+
+def without_ranges(lines: Column, ranges: Column) -> Column:
+    """Join the lines outside of sorted ``ranges`` (``first``, ``lines``)."""
+    at = lambda k: F.try_element_at(ranges, F.greatest(k, F.lit(1)))
+    begin = lambda k: F.when(k > 0, at(k)["first"] + at(k)["lines"]).otherwise(1)
+    end = lambda k: F.when(k < F.size(ranges), at(k + 1)["first"]).otherwise(F.size(lines) + 1)
+    parts = F.transform(F.sequence(F.lit(0), F.size(ranges)), lambda k: F.slice(lines, begin(k), end(k) - begin(k)))
+    return F.array_join(F.flatten(parts), "\n")
 
 
 def remove_repeated_passages(
@@ -55,32 +74,33 @@ def remove_repeated_passages(
     what that document keeps. A null ``doc_id`` comes before all others.
     """
     key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_text")]
-    lines = F.split("text", "\n")
-    cut = lambda text_lines: F.transform(
-        line_chunks(text_lines, mean_lines, passage_words),
-        lambda c: F.struct(c["first"], c["lines"], F.array_join(F.slice(text_lines, c["first"], c["lines"]), "\n").alias("text")),
-    )
-    chunks = docs.select(F.col("doc_id").alias("_doc"), *key, F.explode(let(lines, cut)).alias("_c"))
-    chunks = chunks.select("_doc", "_id", "_text", "_c.*", F.xxhash64("_c.text").alias("hash"), word_count(F.col("_c.text")).alias("_words"))
-    passages = chunks.where(
-        (F.col("_words") >= least_words) & ((F.col("lines") > 1) | (F.col("_words") >= passage_words))
-    )
+    is_passage = lambda c: (c["words"] >= least_words) & ((c["lines"] > 1) | (c["words"] >= passage_words))
+
+    def passages(*columns: str) -> DataFrame:
+        """The chunks that can be removed, with the given columns."""
+        lines = F.split("text", "\n")
+        text = lambda own, c: F.array_join(F.slice(own, c["first"], c["lines"]), "\n").alias("text")
+        cut = lambda own: F.transform(
+            F.filter(line_chunks(own, mean_lines, passage_words), is_passage),
+            lambda c: F.struct(c["hash"], c["first"], c["lines"], *([text(own, c)] if "text" in columns else [])),
+        )
+        chunks = docs.select(F.col("doc_id").alias("_doc"), *key, F.explode(let(lines, cut)).alias("_c"))
+        return chunks.select("_doc", "_id", "_text", "_c.*")
+
     place = F.struct("_doc", "_id", "_text", "first")
     # Grouping by the text itself compares the bytes. Different chunks with one hash all stay.
-    same = passages.groupBy("hash", "text").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_kept"))
+    same = passages("text").groupBy("hash", "text").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_kept"))
     repeated = same.groupBy("hash").agg(F.count(F.lit(1)).alias("_texts"), F.sum("_n").alias("_n"), F.min("_kept").alias("_kept"))
     repeated = repeated.where((F.col("_texts") == 1) & (F.col("_n") > 1)).select(
         "hash", "_kept", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     )
-    occurrences = passages.select("hash", place.alias("_place"), "lines", F.pmod("_text", F.lit(SALTS)).cast("int").alias("_salt"))
+    occurrences = passages().select("hash", place.alias("_place"), "lines", F.pmod("_text", F.lit(SALTS)).cast("int").alias("_salt"))
     removed = occurrences.join(repeated, ["hash", "_salt"]).where(~F.col("_place").eqNullSafe(F.col("_kept")))
-    removed = removed.groupBy("_place._id", "_place._text").agg(F.collect_set(F.struct("_place.first", "lines")).alias("_removed"))
+    removed = removed.groupBy("_place._id", "_place._text").agg(F.sort_array(F.collect_set(F.struct("_place.first", "lines"))).alias("_removed"))
     found = docs.select(F.struct("*").alias("_own"), *key).join(removed, ["_id", "_text"], "left")
     text = F.col("_own.text")
-    gone = lambda i: F.exists("_removed", lambda c: (i + 1 >= c["first"]) & (i + 1 < c["first"] + c["lines"]))
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~gone(i)), "\n")
+    new = F.when(F.col("_removed").isNull(), text).otherwise(let(F.split(text, "\n"), lambda x: without_ranges(x, F.col("_removed"))))
     count = F.aggregate("_removed", F.lit(0), lambda total, c: total + c["lines"])
-    new = F.when(F.col("_removed").isNull(), text).otherwise(rest)
     own = [(new if c == "text" else F.col("_own")[c]).alias(c) for c in docs.columns if c != "removed_lines"]
     return found.select(*own, F.coalesce(count, F.lit(0)).alias("removed_lines"))
 
