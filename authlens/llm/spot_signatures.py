@@ -5,6 +5,9 @@ tables and banners. Each place where one is followed by a content word gives a s
 of that content word and the next. The set of a text's signatures is its fingerprint, and its
 likeness to another is their Jaccard similarity.
 
+Texts with few such places take every content word as one. Two texts are compared by the same kind of
+signature, so an edit that takes one of them below that limit doesn't make them unlike.
+
 Sets of very different length can't be alike, so sets fall into classes by length, and only sets of
 the same or neighbouring classes are compared.
 """
@@ -33,8 +36,9 @@ COMMON = (
 FEW = 10
 
 
-def spot_signatures(text: Column) -> Column:
-    """The distinct signatures of the whole text as a sorted array of numbers.
+def signature_sets(text: Column) -> Column:
+    """Both kinds of signatures of the whole text, as distinct sorted numbers: ``spots`` (after common
+    words) and ``words`` (of every content word), with the number of ``places`` after common words.
 
     Case and punctuation don't count. A text of common words alone has the one chain without words;
     null, empty and wordless texts have no signature. Equal texts have equal signatures.
@@ -47,17 +51,28 @@ def spot_signatures(text: Column) -> Column:
         marked = F.transform(word, lambda x, i: F.struct(x.alias("word"), after_common(word, i).alias("spot")))
         return F.filter(marked, lambda c: ~common(c["word"]))
 
-    def chains(content: Column, places: Column) -> Column:
-        chain = lambda c, i: F.when(c["spot"] | (places < FEW), F.hash(c["word"], F.try_element_at(content, i + 2)["word"]))
-        return F.filter(F.transform(content, chain), lambda x: x.isNotNull())
+    def chains(content: Column) -> Column:
+        chain = lambda c, i: F.hash(c["word"], F.try_element_at(content, i + 2)["word"])
+        return F.transform(content, lambda c, i: F.struct(chain(c, i).alias("chain"), c["spot"].alias("spot")))
 
-    def signatures(word: Column) -> Column:
-        places = lambda content: F.size(F.filter(content, lambda c: c["spot"]))
-        found = let(content(word), lambda own: let(places(own), lambda n: chains(own, n)))
+    def sets(word: Column, chain: Column) -> Column:
         alone = F.array(F.hash(F.lit("")))
-        return let(found, lambda x: F.when((F.size(x) == 0) & (F.size(word) > 0), alone).otherwise(x))
+        distinct = lambda found: F.sort_array(F.array_distinct(found["chain"]))
+        every = F.when((F.size(chain) == 0) & (F.size(word) > 0), alone).otherwise(distinct(chain))
+        at_spots = lambda spot: F.struct(F.size(spot).alias("places"), distinct(spot).alias("spots"), every.alias("words"))
+        return let(F.filter(chain, lambda c: c["spot"]), at_spots)
+
+    return let(words, lambda word: let(let(content(word), chains), lambda chain: sets(word, chain)))
 
-    return F.sort_array(F.array_distinct(let(words, signatures)))
+
+def own_signatures(sets: Column) -> Column:
+    """The kind of signatures that suits a text by itself."""
+    return F.when(sets["places"] < FEW, sets["words"]).otherwise(sets["spots"])
+
+
+def spot_signatures(text: Column) -> Column:
+    """The signatures that suit a text by itself (see ``signature_sets``)."""
+    return let(signature_sets(text), own_signatures)
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -79,3 +94,10 @@ def likeness(a: Column, b: Column, least: float = 0.01) -> Column:
         .when((F.size(a) == 0) | (F.size(b) == 0) | (F.abs(length_class(a) - length_class(b)) > 1), 0.0)
         .otherwise(compared)
     )
+
+
+def text_likeness(a: Column, b: Column) -> Column:
+    """``likeness`` of two texts by their ``signature_sets``: by every content word if either has few
+    places after common words."""
+    few = (a["places"] < FEW) | (b["places"] < FEW)
+    return F.when(few, likeness(a["words"], b["words"])).otherwise(likeness(a["spots"], b["spots"]))

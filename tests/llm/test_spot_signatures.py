@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from authlens.llm.spot_signatures import fingerprint, likeness, spot_signatures
+from authlens.llm.spot_signatures import fingerprint, likeness, signature_sets, spot_signatures, text_likeness
 
 from .conftest import prose
 
@@ -32,3 +32,10 @@ def test_odd_texts(spark, odd_documents):
     assert all(r.same == 1.0 for r in rows)
     assert {r.f for r in rows if r.doc_id in (2, 3, 4)} == {""}
     assert len({r.f for r in rows if r.text == rows[0].text}) == 1
+
+
+def test_one_place_less_keeps_texts_alike(spark):
+    text = " ".join(f"the red{i} house{i} garden{i} wall{i}" for i in range(10))
+    edit = text.replace("the red9", "red9")  # nine places after common words are few
+    sets = spark.createDataFrame([(text, edit)], "a string, b string").select(*(signature_sets(F.col(c)).alias(c) for c in "ab"))
+    assert sets.select(text_likeness(F.col("a"), F.col("b")), text_likeness(F.col("b"), F.col("a"))).first() == (1.0, 1.0)
