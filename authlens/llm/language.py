@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.llm.arrays import Texts, as_arrays, ngrams, pieces
-from authlens.llm.sampling import bucket, labelled_sample
+from authlens.llm.sampling import bucket, sample_by_label
 from authlens.llm.text import read
 
 # Ship this module's functions to Python workers by value, so executors need not have the
@@ -94,10 +94,10 @@ def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"label": list(counts), "counts": [x.tobytes() for x in counts.values()]})
 
 
-def train_languages(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
-    """Fit a model on at most ``sample_rows`` of the labelled documents (``labels``: ``doc_id``,
-    ``label``). Without any, the model knows no language."""
-    sample = labelled_sample(docs, labels, sample_rows).select("text", F.col("label").cast("string").alias("label"))
+def train_languages(docs: DataFrame, labels: DataFrame, label_rows: int = 5_000) -> LanguageModel:
+    """Fit a model on at most ``label_rows`` documents of each label (``labels``: ``doc_id``, ``label``),
+    so that rare languages are learned too. Without any, the model knows no language."""
+    sample = sample_by_label(docs, labels, label_rows).select("text", F.col("label").cast("string").alias("label"))
     rows = sample.repartition(8).mapInPandas(count_trigrams, "label string, counts binary").collect()
     languages = sorted({row["label"] for row in rows})
     counts = np.zeros(((1 << BITS) + len(set(SCRIPTS.values())), len(languages)))

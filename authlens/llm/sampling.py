@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int = 4
     known = labels.select("doc_id", "label").where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
     chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
+def sample_by_label(docs: DataFrame, labels: DataFrame, rows: int, seed: int = 42) -> DataFrame:
+    """Like ``labelled_sample``, but with at most ``rows`` documents of each label, so that a rare
+    label keeps its documents however many others there are.
+
+    The hash order is cut into slices. Only the slice in which a label reaches ``rows`` is sorted.
+    """
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    known = labels.select("doc_id", "label").where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
+    known = known.withColumn("_order", order).withColumn("_slice", F.shiftright("_order", 52))
+    earlier = Window.partitionBy("label").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = known.groupBy("label", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    slices = slices.select("label", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("label", "_slice").orderBy("_order", "doc_id"))
+    chosen = known.join(slices.where(F.col("_before") < rows), ["label", "_slice"]).withColumn("_rank", rank)
+    chosen = chosen.where(F.col("_before") + F.col("_rank") <= rows).select("doc_id", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from authlens.llm.language import identify, label_words, train_languages, viterbi
 from authlens.llm.quality import quality_score, train_quality
+from authlens.llm.sampling import sample_by_label
 from authlens.llm.toxicity import toxicity_score, train_toxicity
 
 from .conftest import SCHEMA, prose
@@ -87,3 +88,11 @@ def test_toxicity(spark, odd_documents):
     assert len(scores) == odd_documents.count() and all(0 <= x <= 1 for x in scores)
     none = train_toxicity(docs, training(docs).limit(0), languages)
     assert docs.select(toxicity_score(F.col("text"), none)).distinct().count() == 1
+
+
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    rows = [(i, prose(i, 20), "en") for i in range(600)] + [(1000, "Το σπίτι είναι κοντά στη θάλασσα", "el")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    model = train_languages(docs, docs, 20)
+    assert model.languages == ["el", "en"]
+    assert sample_by_label(docs, docs, 20).groupBy("label").count().orderBy("label").collect() == [("el", 1), ("en", 20)]
