@@ -3,8 +3,9 @@
 Vectors that are equal are one node, so a vector with very many copies costs no more than any other.
 Nodes first get neighbours from blocks of nodes that lie close together in random projections. Then
 each round of NN-descent joins every node's neighbours with each other, as a neighbour of a neighbour
-is likely to be a neighbour, and keeps the nearest. A query walks that graph: of the best nodes it has
-found, it keeps visiting the neighbours until none of them is new.
+is likely to be a neighbour, and keeps the nearest, until few neighbours are new. A query walks that
+graph: of the best nodes it has found, it keeps visiting the neighbours until none of them is new. It
+then widens its beam, the number of nodes it keeps, until that finds nothing nearer.
 
 The graph works on half-precision unit vectors; what is returned is ranked by the exact cosine.
 """
@@ -140,7 +141,7 @@ def both_ways(edges: DataFrame, degree: int) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, spares: int = 6, degree: int = 20, projections: int = 4, rounds: int = 2, seed: int = 42
+    vectors: DataFrame, spares: int = 6, degree: int = 30, projections: int = 4, settled: float = 0.02, seed: int = 42
 ) -> VectorIndex:
     """Index ``vectors`` (``vec_id``, ``embedding``).
 
@@ -148,6 +149,8 @@ def build_index(
     that are equal, the ``spares`` smallest ids stand for all: as they are equally near to any query
     and ties go to smaller ids, no other can be among its ``spares - 1`` nearest. Two rows with one
     ``vec_id`` count twice. An empty table gives an empty index.
+
+    NN-descent ends after the first round in which at most the share ``settled`` of all neighbours is new.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>")).where(usable(F.col("embedding")))
@@ -169,13 +172,17 @@ def build_index(
         edges = edges.unionByName(more)
     units = units.select("node", "unit")
     edges = nearest(edges.groupBy("node", "other").agg(F.max("near").alias("near")), "node", degree).checkpoint()
-    for _ in range(rounds):
+    total, new = edges.count(), None
+    while new is None or new > settled * total:
         worst = edges.groupBy("node").agg(F.min("near").alias("worst"))
         hubs = both_ways(edges, degree).select(F.col("node").alias("hub"), F.col("other").alias("node"))
         joined = hubs.join(units.join(worst, "node"), "node").select("hub", "node", "unit", "worst")
         better = joined.repartition("hub").sortWithinPartitions("hub").mapInArrow(join_neighbours, EDGE)
-        edges = edges.unionByName(better).groupBy("node", "other").agg(F.max("near").alias("near"))
+        edges = edges.withColumn("new", F.lit(False)).unionByName(better.withColumn("new", F.lit(True)))
+        edges = edges.groupBy("node", "other").agg(F.max("near").alias("near"), F.min("new").alias("new"))
         edges = nearest(edges, "node", degree).checkpoint()
+        total, new = edges.count(), edges.where("new").count()
+        edges = edges.drop("new")
     neighbours = both_ways(edges, degree).join(units.withColumnRenamed("node", "other"), "other")
     graph = neighbours.groupBy("node").agg(F.collect_list("other").alias("others"), F.collect_list("unit").alias("units"))
     return VectorIndex(members, graph.persist(StorageLevel.MEMORY_AND_DISK))
@@ -192,11 +199,10 @@ def visit(unit: pd.Series, worst: pd.Series, others: pd.Series, units: pd.Series
     return pd.Series(out)
 
 
-def walk(index: VectorIndex, starts: DataFrame, beam: int) -> DataFrame:
-    """Greedy search from each ``node`` of ``starts`` (with its ``unit`` vector) for the ``beam`` nodes
-    nearest to it: ``node``, ``other``, ``near``."""
-    found = starts.select("node", F.col("node").alias("other"), F.lit(2.0).cast("float").alias("near"), F.lit(False).alias("visited"))
-    best = found.checkpoint()
+def walk(index: VectorIndex, starts: DataFrame, best: DataFrame, beam: int) -> DataFrame:
+    """Greedy search from the nodes in ``best`` (``node``, ``other``, ``near``) for the ``beam`` nodes
+    nearest to each ``node`` of ``starts`` (with its ``unit`` vector), in the columns of ``best``."""
+    best = best.withColumn("visited", F.lit(False)).checkpoint()
     while not best.where(~F.col("visited")).isEmpty():
         full = F.when(F.count(F.lit(1)) >= beam, F.min("near")).otherwise(F.lit(-2.0)).cast("float")
         queries = starts.join(best.groupBy("node").agg(full.alias("worst")), "node")
@@ -210,21 +216,41 @@ def walk(index: VectorIndex, starts: DataFrame, beam: int) -> DataFrame:
     return best.select("node", "other", "near")
 
 
-def search(index: VectorIndex, queries: DataFrame, count: int = 5, beam: int = 320) -> DataFrame:
+def widening_walk(index: VectorIndex, starts: DataFrame, count: int, beam: int) -> DataFrame:
+    """The ``8 * count`` nearest nodes found for each ``node`` of ``starts``. Each query's beam doubles
+    until that brings its ``count`` nearest no nearer, or the beam holds all nodes within reach."""
+    own = F.lit(2.0).cast("float")  # before all others
+    best = starts.select("node", F.col("node").alias("other"), own.alias("near"))
+    open_, found = starts.select("node", "unit", F.lit(-9.0).alias("before")), None
+    while not open_.isEmpty():
+        best = walk(index, open_.select("node", "unit"), best, beam)
+        top = F.slice(F.sort_array(F.collect_list("near"), asc=False), 1, count + 1)
+        reached = best.groupBy("node").agg(F.count(F.lit(1)).alias("held"), top.alias("top"))
+        sums = F.aggregate("top", F.lit(0.0), lambda total, near: total + near)
+        wider = (F.col("held") >= beam) & (sums > F.col("before") + 1e-5)
+        state = open_.join(reached, "node").select("node", "unit", sums.alias("before"), wider.alias("wider")).checkpoint()
+        done = nearest(best.join(state.where(~F.col("wider")).select("node"), "node"), "node", 8 * count).checkpoint()
+        found = done if found is None else found.unionByName(done)
+        open_ = state.where("wider").drop("wider")
+        best, beam = best.join(open_.select("node"), "node"), 2 * beam
+    return best if found is None else found
+
+
+def search(index: VectorIndex, queries: DataFrame, count: int = 5, beam: int = 160) -> DataFrame:
     """The ``count`` nearest vectors found for each of the indexed vectors whose ids are in
     ``queries`` (``vec_id``, ``embedding``), without the query's own id.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original
     vectors in double precision. Ties go to the smaller ``vec_id``. With fewer candidates than
-    ``count`` there are fewer rows; unusable queries have none. A larger ``beam`` finds more of the
-    true neighbours and takes longer.
+    ``count`` there are fewer rows; unusable queries have none. ``beam`` is the width to start with: a
+    larger one finds more of the true neighbours and takes longer.
     """
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("_own"))
     asked = asked.where(usable(F.col("_own"))).withColumn("node", F.xxhash64("_own"))
     vectors = index.members.where(F.col("rank") == 1).select("node", "embedding")
     starts = vectors.join(asked.select("node").distinct(), "node").select("node", "embedding", packed("embedding").alias("unit"))
     starts = starts.checkpoint()
-    found = nearest(walk(index, starts.select("node", "unit"), beam), "node", 8 * count)
+    found = widening_walk(index, starts.select("node", "unit"), count, beam)
     pairs = found.join(starts.select("node", F.col("embedding").alias("_a")), "node").join(
         vectors.select(F.col("node").alias("other"), F.col("embedding").alias("_b")), "other"
     )
