@@ -5,12 +5,16 @@ is cut in the same places wherever it stands and whatever comes before it. A lin
 passage is a chunk of its own. Chunks that occur more than once are compared byte by byte, and all
 but the first occurrence are removed.
 
+The chunks at the edges of a passage hold lines of its surroundings. So the shortest runs of lines that
+are as long as a passage, from each line on and up to each line, are compared too, by their SHA-256.
+Together they cover every repeated stretch of that length, whatever stands around it.
+
 Single short lines (headings, signatures, licence notes) are no passages and always stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authlens.llm.text import let, read
@@ -19,6 +23,11 @@ from authlens.llm.text import let, read
 SALTS = 16
 
 
+def line_words(line: Column) -> Column:
+    """Number of parts between spaces, at least 1."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+
+
 def line_chunks(lines: Column, mean_lines: int, passage_words: int) -> Column:
     """Cut an array of lines into chunks: an array of ``first`` (line, from 1), ``lines``, ``words``
     (parts between spaces) and ``hash``.
@@ -26,8 +35,7 @@ def line_chunks(lines: Column, mean_lines: int, passage_words: int) -> Column:
     A chunk ends after a line if the hash of that line and the one before it is a multiple of
     ``mean_lines``, and around lines of ``passage_words`` words or more.
     """
-    words = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1
-    counted = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), words(x).alias("words")))
+    counted = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), line_words(x).alias("words")))
 
     def ends(line: Column) -> Column:
         at = lambda i: F.try_element_at(line, i)
@@ -52,6 +60,29 @@ def line_chunks(lines: Column, mean_lines: int, passage_words: int) -> Column:
     return let(counted, lambda line: let(ends(line), lambda end: chunks(line, end)))
 
 
+def passage_runs(lines: Column, passage_words: int) -> Column:
+    """The shortest runs of at least two lines that reach ``passage_words`` words, from each line on and
+    up to each line: an array of ``first`` (line, from 1) and ``lines``."""
+
+    def reach(near: Column) -> Column:
+        """How many of the first lines it takes; null if all are too few."""
+        step = lambda state, words: F.when(state["words"] >= passage_words, state).otherwise(
+            F.struct((state["lines"] + 1).alias("lines"), (state["words"] + words).alias("words"))
+        )
+        end = lambda state: F.when(state["words"] >= passage_words, state["lines"])
+        return F.aggregate(near, F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words")), step, end)
+
+    def runs(words: Column) -> Column:
+        # Every line has a word, so a run has passage_words lines at most.
+        onward = F.transform(words, lambda _, i: F.struct((i + 1).alias("first"), reach(F.slice(words, i + 1, passage_words)).alias("lines")))
+        start = lambda i: F.greatest(i + 2 - passage_words, F.lit(1))
+        back = lambda i: reach(F.reverse(F.slice(words, start(i), i + 2 - start(i))))
+        upto = F.transform(words, lambda _, i: let(back(i), lambda n: F.struct((i + 2 - n).alias("first"), n.alias("lines"))))
+        return F.array_distinct(F.filter(F.concat(onward, upto), lambda run: run["lines"] > 1))
+
+    return let(F.transform(lines, line_words), runs)
+
+
 def without_ranges(lines: Column, ranges: Column) -> Column:
     """Join the lines outside of sorted ``ranges`` (``first``, ``lines``)."""
     at = lambda k: F.try_element_at(ranges, F.greatest(k, F.lit(1)))
@@ -64,11 +95,11 @@ def without_ranges(lines: Column, ranges: Column) -> Column:
 def remove_repeated_passages(
     docs: DataFrame, mean_lines: int = 3, passage_words: int = 50, least_words: int = 10
 ) -> DataFrame:
-    """Remove repeated chunks of at least two lines, or one line of at least ``passage_words`` words,
-    from the texts of ``docs`` (``doc_id``, ``text`` and any others).
+    """Remove repeated passages of at least ``passage_words`` words, and shorter repeated chunks of at
+    least two lines, from the texts of ``docs`` (``doc_id``, ``text`` and any others).
 
     Returns the columns of ``docs`` with the new ``text``, and ``removed_lines``. The occurrence in
-    the smallest ``doc_id`` stays, the first one there. Chunks with fewer than ``least_words`` words
+    the smallest ``doc_id`` stays, the first one there, with all that overlaps it. Chunks with fewer than ``least_words`` words
     stay everywhere. Null and empty texts stay as they are. A text of repeated chunks alone becomes
     empty. Rows that are equal in ``doc_id`` and ``text`` count as one document: each of them keeps
     what that document keeps. A null ``doc_id`` comes before all others.
@@ -79,10 +110,17 @@ def remove_repeated_passages(
     def passages(*columns: str) -> DataFrame:
         """The chunks that can be removed, with the given columns."""
         lines = F.split("text", "\n")
-        text = lambda own, c: F.array_join(F.slice(own, c["first"], c["lines"]), "\n").alias("text")
-        cut = lambda own: F.transform(
-            F.filter(line_chunks(own, mean_lines, passage_words), is_passage),
-            lambda c: F.struct(c["hash"], c["first"], c["lines"], *([text(own, c)] if "text" in columns else [])),
+        text = lambda own, c: F.array_join(F.slice(own, c["first"], c["lines"]), "\n")
+        given = lambda value: [value.cast("binary").alias("text")] if "text" in columns else []
+        chunk = lambda own: lambda c: F.struct(c["hash"], c["first"], c["lines"], *given(text(own, c)))
+        # The first bytes of a run's digest are its hash.
+        short = lambda digest: F.conv(F.substring(digest, 1, 15), 16, 10).cast("long").alias("hash")
+        run = lambda own: lambda c: let(
+            F.sha2(text(own, c), 256), lambda digest: F.struct(short(digest), c["first"], c["lines"], *given(F.unhex(digest)))
+        )
+        cut = lambda own: F.concat(
+            F.transform(F.filter(line_chunks(own, mean_lines, passage_words), is_passage), chunk(own)),
+            F.transform(passage_runs(own, passage_words), run(own)),
         )
         chunks = docs.select(F.col("doc_id").alias("_doc"), *key, F.explode(let(lines, cut)).alias("_c"))
         return chunks.select("_doc", "_id", "_text", "_c.*")
@@ -95,8 +133,15 @@ def remove_repeated_passages(
         "hash", "_kept", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     )
     occurrences = passages().select("hash", place.alias("_place"), "lines", F.pmod("_text", F.lit(SALTS)).cast("int").alias("_salt"))
-    removed = occurrences.join(repeated, ["hash", "_salt"]).where(~F.col("_place").eqNullSafe(F.col("_kept")))
-    removed = removed.groupBy("_place._id", "_place._text").agg(F.sort_array(F.collect_set(F.struct("_place.first", "lines"))).alias("_removed"))
+    within = lambda c: F.col("_place")[c].eqNullSafe(F.col("_kept")[c])
+    kept = within("_doc") & within("_id") & within("_text") & (F.col("_place.first") < F.col("_kept.first") + F.col("lines"))
+    removed = occurrences.join(repeated, ["hash", "_salt"]).where(~kept).select("_place._id", "_place._text", "_place.first", "lines")
+    # Ranges that overlap are cut to what the earlier ones leave.
+    earlier = Window.partitionBy("_id", "_text").orderBy("first", "lines").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.greatest("first", F.max(F.col("first") + F.col("lines")).over(earlier))
+    removed = removed.withColumn("_begin", begin).withColumn("lines", F.col("first") + F.col("lines") - F.col("_begin"))
+    removed = removed.where(F.col("lines") > 0).withColumn("first", F.col("_begin"))
+    removed = removed.groupBy("_id", "_text").agg(F.sort_array(F.collect_list(F.struct("first", "lines"))).alias("_removed"))
     found = docs.select(F.struct("*").alias("_own"), *key).join(removed, ["_id", "_text"], "left")
     text = F.col("_own.text")
     new = F.when(F.col("_removed").isNull(), text).otherwise(let(F.split(text, "\n"), lambda x: without_ranges(x, F.col("_removed"))))

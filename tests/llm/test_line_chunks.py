@@ -27,6 +27,18 @@ def test_a_passage_of_many_lines_is_cut_alike_wherever_it_stands(spark):
         assert sum(line in lines for line in rest) <= 12
 
 
+def test_a_passage_of_few_lines_goes_whatever_stands_around_it(spark):
+    for sizes in ((12, 26, 17), (30, 25, 17), (9,) * 7):
+        passage = "\n".join(prose(700 + i, words) for i, words in enumerate(sizes))
+        around = [(prose(800 + i, 9), prose(900 + i, 11)) for i in range(12)]
+        found = cleaned(spark, [f"{before}\n{passage}\n{after}" for before, after in around])
+        assert found == [f"{around[0][0]}\n{passage}\n{around[0][1]}"] + [f"{before}\n{after}" for before, after in around[1:]]
+
+
+def test_a_repeated_line_keeps_one_passage(spark):
+    assert cleaned(spark, ["\n".join([prose(1, 10)] * 40)], mean_lines=10**9) == ["\n".join([prose(1, 10)] * 5)]
+
+
 def test_short_lines_and_clean_texts_stay(spark):
     texts = [f"{prose(i, 30)}\nAll rights reserved.\n{prose(50 + i, 30)}" for i in range(20)]
     assert cleaned(spark, texts) == texts
