@@ -7,7 +7,8 @@ is likely to be a neighbour, and keeps the nearest, until few neighbours are new
 graph: of the best nodes it has found, it keeps visiting the neighbours until none of them is new. It
 then widens its beam, the number of nodes it keeps, until that finds nothing nearer.
 
-The graph works on half-precision unit vectors; what is returned is ranked by the exact cosine.
+The graph works on half-precision unit vectors; what is returned is ranked by the exact cosine, among
+all nodes that rounding could have put behind others.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from authlens.session import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 1024  # nodes that are compared with each other at the start
+STEP = 2.0**-12  # cosines that differ by less count as equal in the graph
+# More than two half-precision cosines that are in the wrong order can differ by: 2^-10 for each, and STEP.
+MARGIN = 0.003
 EDGE = "node long, other long, near float"
 
 
@@ -72,17 +76,18 @@ def as_edges(nodes: np.ndarray, others: np.ndarray, near: np.ndarray) -> pa.Reco
 
 
 def block_edges(degree: int):
-    """The nearest nodes of each node among ``BLOCK`` consecutive ones."""
+    """The nearest nodes of each node among ``BLOCK`` consecutive ones. Chance decides among equals, as a
+    large group of them would fall apart if all had the same neighbours."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, units = np.zeros(0, dtype=np.int64), []
+        ids, units, chance = np.zeros(0, dtype=np.int64), [], np.random.default_rng(degree)
 
         def edges(first: int, last: int) -> pa.RecordBatch:
             own, vectors = ids[first:last], matrix(units[first:last])
             near = vectors @ vectors.T
             np.fill_diagonal(near, -np.inf)
             k = min(degree, len(own) - 1)
-            best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((len(own), 0), dtype=np.int64)
+            best = np.argpartition(chance.random(near.shape, dtype=np.float32) * STEP - near, k - 1, axis=1)[:, :k] if k else np.zeros((len(own), 0), dtype=np.int64)
             return as_edges(np.repeat(own, k), own[best.ravel()], np.take_along_axis(near, best, 1).ravel())
 
         for batch in batches:
@@ -129,8 +134,9 @@ def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def nearest(edges: DataFrame, key: str, count: int) -> DataFrame:
-    """The ``count`` nearest rows of each ``key``; ties go to the smaller ``other``."""
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col("near").desc(), "other"))
+    """The ``count`` nearest rows of each ``key``; a hash that differs by key decides among equals."""
+    order = [F.floor(F.col("near") / STEP).desc(), F.xxhash64(key, "other"), F.col("other")]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return edges.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
@@ -217,21 +223,24 @@ def walk(index: VectorIndex, starts: DataFrame, best: DataFrame, beam: int) -> D
 
 
 def widening_walk(index: VectorIndex, starts: DataFrame, count: int, beam: int) -> DataFrame:
-    """The ``8 * count`` nearest nodes found for each ``node`` of ``starts``. Each query's beam doubles
-    until that brings its ``count`` nearest no nearer, or the beam holds all nodes within reach."""
+    """The nodes found for each ``node`` of ``starts`` that can be among its ``count`` nearest by the exact
+    cosine. Each query's beam doubles until that brings the nearest no nearer and the beam ends with
+    nodes that can't be among them, or until it holds all nodes within reach."""
     own = F.lit(2.0).cast("float")  # before all others
     best = starts.select("node", F.col("node").alias("other"), own.alias("near"))
     open_, found = starts.select("node", "unit", F.lit(-9.0).alias("before")), None
     while not open_.isEmpty():
         best = walk(index, open_.select("node", "unit"), best, beam)
         top = F.slice(F.sort_array(F.collect_list("near"), asc=False), 1, count + 1)
-        reached = best.groupBy("node").agg(F.count(F.lit(1)).alias("held"), top.alias("top"))
+        reached = best.groupBy("node").agg(F.count(F.lit(1)).alias("held"), F.min("near").alias("last"), top.alias("top"))
         sums = F.aggregate("top", F.lit(0.0), lambda total, near: total + near)
-        wider = (F.col("held") >= beam) & (sums > F.col("before") + 1e-5)
-        state = open_.join(reached, "node").select("node", "unit", sums.alias("before"), wider.alias("wider")).checkpoint()
-        done = nearest(best.join(state.where(~F.col("wider")).select("node"), "node"), "node", 8 * count).checkpoint()
+        least = F.element_at("top", -1) - MARGIN
+        wider = (F.col("held") >= beam) & ((sums > F.col("before") + 1e-5) | (F.col("last") >= least))
+        state = open_.join(reached, "node").select("node", "unit", sums.alias("before"), least.alias("least"), wider.alias("wider")).checkpoint()
+        done = best.join(state.where(~F.col("wider")).select("node", "least"), "node").where(F.col("near") >= F.col("least"))
+        done = done.select("node", "other", "near").checkpoint()
         found = done if found is None else found.unionByName(done)
-        open_ = state.where("wider").drop("wider")
+        open_ = state.where("wider").drop("wider", "least")
         best, beam = best.join(open_.select("node"), "node"), 2 * beam
     return best if found is None else found
 

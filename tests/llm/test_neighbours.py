@@ -32,3 +32,14 @@ def test_few_and_no_vectors(spark):
     rows = search(build_index(few), few.where("vec_id = 0")).collect()
     assert [(r["rank"], r.vec_id) for r in sorted(rows, key=lambda r: r["rank"])] == [(1, 2), (2, 1)]
     assert search(build_index(few.limit(0)), few.limit(0)).count() == 0
+
+
+def test_ties_among_many_vectors_of_one_direction_go_to_the_smallest_ids(spark):
+    pick = np.random.default_rng(3)
+    one = pick.normal(size=8)
+    rows = [(i, (one * 2.0 ** (i - 100)).tolist()) for i in range(200)]  # exactly equal cosines
+    rows += [(200 + i, v.tolist()) for i, v in enumerate(pick.normal(size=(100, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(build_index(table), table.where("vec_id in (0, 77, 199)"), beam=40).collect()
+    nearest = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 77, 199)}
+    assert nearest == {0: [1, 2, 3, 4, 5], 77: [0, 1, 2, 3, 4], 199: [0, 1, 2, 3, 4]}
