@@ -217,5 +217,9 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     all spans."""
     docs = read(spark, tables, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: s["kind"].isin(*PLAIN))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in PLAIN]
     return docs.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

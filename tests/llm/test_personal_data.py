@@ -1,13 +1,14 @@
 """Spans found from anchors against plain patterns, and texts that hold other personal data or none. All
 names, numbers and credentials are made up for the tests."""
 
+import hashlib
 import random
 import re
 import time
 
 from pyspark.sql import functions as F
 
-from authlens.llm.personal_data import PLAIN, Finder, masked, personal_data
+from authlens.llm.personal_data import PLAIN, Finder, document_personal_data, masked, personal_data
 
 PARTS = ["a", "@", ".", "1", "25", "300", "+", "-", " ", "(", ")", "x.", "é", "4111 1111 1111 1111", "a@b.c", "0", "7.", "\n", "://", "token "]
 
@@ -70,3 +71,12 @@ def test_columns(spark, odd_documents):
     rows = spark.createDataFrame([(text,), (None,), ("",)], "text string").select("text", personal_data(F.col("text")).alias("spans"))
     out = [r[0] for r in rows.select(masked(F.col("text"), F.col("spans"))).collect()]
     assert out == ["\U0001f600 <email> or <phone>, <ip>.", None, ""]
+
+
+def test_documents(spark, tmp_path):
+    texts = {1: "a@b.c 1.2.3.4 é 5.6.7.8 +1 509 555 6973 token: 12345678", 2: None, 3: ""}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: tuple(r)[1:] for r in document_personal_data(spark, str(tmp_path)).collect()}
+    spans = [":".join(map(str, span)) for span in by_patterns(texts[1])]
+    assert found[1] == (1, 2, 0, 1, hashlib.sha256(",".join(spans).encode()).hexdigest(), ",".join([*spans, "account:47:55"]))
+    assert found[2] == found[3] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
