@@ -86,8 +86,9 @@ def test_order_survives_compaction(spark, table):
     table.compact(spark)
     table.write_batch(rows((1, "late", 5), (2, None, 2)), 1)
     assert contents(spark, table) == {1: "new", 2: None}
+    upto = table._batches(spark)
     table.write_batch(rows((3, "landed during a compaction", 3)), 2)
-    table._write_snapshot(table._latest(spark, 1), 1)
+    table._write_snapshot(table._latest(spark, upto), upto)
     assert contents(spark, table) == {1: "new", 2: None, 3: "landed during a compaction"}
 
 
@@ -97,10 +98,31 @@ def test_a_reload_replaces_the_table(spark, table):
     table.load_base(spark, rows((2, "loaded", 1)))
     assert contents(spark, table) == {2: "loaded"}
     # A snapshot that a crash left unfinished has no effect.
-    (spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table.path + "/base/00000099-1"))
+    (spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table.path + "/base/00000099"))
     assert contents(spark, table) == {2: "loaded"}
 
 
+def test_a_base_without_order_keeps_its_values(spark, table):
+    table.load_base(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"))
+    table.write_batch(spark.createDataFrame([(2, "new", 0)], "k long, v string, at long"), 0)
+    assert contents(spark, table) == {1: "a", 2: "new"}
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_new_checkpoint_loses_nothing(spark, table, tmp_path, compacted):
+    def run(name, rows):
+        spark.createDataFrame(rows, "k long, v string, at long").coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        stream = spark.readStream.schema("k long, v string, at long").parquet(f"{tmp_path}/{name}")
+        writer = stream.writeStream.foreachBatch(table.write_batch).option("checkpointLocation", f"{tmp_path}/of-{name}")
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    run("first", [(1, "a", 1), (2, "b", 5)])
+    if compacted:
+        table.compact(spark)
+    run("second", [(2, "late", 4), (3, "c", 1)])
+    assert contents(spark, table) == {1: "a", 2: "b", 3: "c"}
+
+
 def test_category_indexes_are_applied_row_by_row(spark):
     labels = ["a"] * 50 + ["b"] * 50 + ["c"] * 3 + [f"rare{i}" for i in range(2000)] + [None]
     df = spark.createDataFrame([(x,) for x in labels], "label string")
