@@ -15,7 +15,7 @@ from authlens.plans.models import _train_and_score, risk_scores
 from authlens.plans.reports import accounts_entered_by_attackers
 from authlens.sinks.keyed_table import KeyedTable
 from authlens.sources.csv_lines import line_report
-from authlens.sources.pages import page_records
+from authlens.sources.pages import page_kinds, page_records
 
 RECORD = {
     "index": 1, "Login Timestamp": "2026-04-01 10:00:00.000", "User ID": 5, "IP Address": "10.0.0.1", "Country": "NO",
@@ -53,6 +53,17 @@ def test_page_elements_are_read_as_written(spark):
     ]
 
 
+@pytest.mark.parametrize("depth", [1, 2, 17, 100, 900])
+def test_page_elements_may_nest_at_any_depth(spark, depth):
+    deep = '{"User ID": 9, "a": [",]", ' * (depth // 2) + ("[]" if depth % 2 else "0") + "]}" * (depth // 2)
+    body = f'[ {{"x": {deep}, "User ID": 1.50 , "index": 1}} , [{deep}, 2] ,7,{{"index": 2, "User ID": "q,"}}\n]'
+    pages = spark.createDataFrame([(1, 200, body), (2, 200, " [ ] "), (3, 200, "[[]]")], "page_id long, status int, body string")
+    found = page_records(pages).select("page_id", "position", "record_index", "user_id").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 0, 1, "1.50"), (1, 3, 2, "q,")]
+    kinds = {r.page_id: (r.kind, len(r.elements)) for r in page_kinds(pages).collect()}
+    assert kinds == {1: ("records", 4), 2: ("records", 0), 3: ("records", 1)}
+
+
 def test_published_pages_come_back_in_order(spark, tmp_path):
     rows = [(p, 200, json.dumps([{"index": 10 * p + i} for i in range(7)])) for p in (3, 1, 2)]
     found = publish_pages(spark.createDataFrame(rows, "page_id long, status int, body string"), str(tmp_path / "topic")).collect()
