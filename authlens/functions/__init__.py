@@ -2,7 +2,7 @@
 Python UDFs) and are safe with ANSI mode on."""
 
 from authlens.functions.fields import (
-    account_takeover_int,
+    flag_or,
     first_word_or_other,
     login_time_of,
     parse_user_id,
@@ -18,7 +18,7 @@ from authlens.functions.ip import (
 )
 
 __all__ = [
-    "account_takeover_int",
+    "flag_or",
     "first_word_or_other",
     "ip_int32",
     "ipv4_valid",

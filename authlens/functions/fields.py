@@ -55,9 +55,9 @@ def first_word_or_other(name: Column) -> Column:
     return F.coalesce(F.substring_index(name, " ", 1), F.lit("Other"))
 
 
-def account_takeover_int(flag: Column) -> Column:
-    """Takeover flag as 0/1; an unknown flag counts as a takeover (1)."""
-    return F.coalesce(flag.cast("int"), F.lit(1))
+def flag_or(flag: Column, default: bool | int | None) -> Column:
+    """The flag, or ``default`` where it is unknown; without a default it stays null."""
+    return flag if default is None else F.coalesce(flag, F.lit(default))
 
 
 def to_int32(n: Column) -> Column:

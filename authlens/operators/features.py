@@ -10,12 +10,14 @@ reason and the features read those columns.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.fields import (
-    account_takeover_int,
     first_word_or_other,
+    flag_or,
     login_time_of,
     parse_user_id,
     timestamp_valid,
@@ -29,10 +31,19 @@ from authlens.functions.json_codec import (
 )
 from authlens.schema import FEATURE_COLUMNS, RECORD_COLUMNS
 
-# Defaults the feature row gives unknown flags (the takeover default, 1, is in
-# account_takeover_int).
-DEFAULT_LOGIN_SUCCESSFUL = True
-DEFAULT_IS_ATTACK_IP = False
+
+class FlagDefaults(NamedTuple):
+    """What a feature row says where a flag is unknown: a successful login from a harmless address that
+    took over the account. None keeps it unknown."""
+
+    login_successful: bool | None = True
+    is_attack_ip: bool | None = False
+    is_account_takeover: int | None = 1
+
+
+DEFAULTS = FlagDefaults()
+UNKNOWN = FlagDefaults(None, None, None)
+
 
 def with_checks(normalized: DataFrame, has_json: bool) -> DataFrame:
     """Add the per-row checks and ``reason`` (null when the record is accepted).
@@ -59,7 +70,7 @@ def with_checks(normalized: DataFrame, has_json: bool) -> DataFrame:
     return s2.withColumn("reason", reason)
 
 
-def feature_columns() -> list[Column]:
+def feature_columns(defaults: FlagDefaults = DEFAULTS) -> list[Column]:
     """The 12 feature columns, in table order, from a frame that went through ``with_checks``."""
     return [
         F.col("_uid").alias("user_id"),
@@ -71,11 +82,9 @@ def feature_columns() -> list[Column]:
         to_int32(F.col("asn")).alias("asn"),
         F.col("user_agent").alias("user_agent_string"),
         F.col("device_type").alias("device_type"),
-        F.coalesce(F.col("login_successful"), F.lit(DEFAULT_LOGIN_SUCCESSFUL)).alias(
-            "login_successful"
-        ),
-        F.coalesce(F.col("is_attack_ip"), F.lit(DEFAULT_IS_ATTACK_IP)).alias("is_attack_ip"),
-        account_takeover_int(F.col("is_account_takeover")).alias("is_account_takeover"),
+        flag_or(F.col("login_successful"), defaults.login_successful).alias("login_successful"),
+        flag_or(F.col("is_attack_ip"), defaults.is_attack_ip).alias("is_attack_ip"),
+        flag_or(F.col("is_account_takeover").cast("int"), defaults.is_account_takeover).alias("is_account_takeover"),
         first_word_or_other(F.col("browser_name_version")).alias("browser_name"),
         first_word_or_other(F.col("os_name_version")).alias("os_name"),
     ]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators.features import (
+    DEFAULTS,
+    FlagDefaults,
     feature_columns,
     rows_where,
     landed_normalized,
@@ -33,10 +35,13 @@ def carry_columns(carry: tuple[str, ...] | list[str]) -> list:
     return [derived[name] if name in derived else F.col(name) for name in carry]
 
 
-def message_features(messages: DataFrame, carry: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Accepted messages as 12-column feature rows followed by the ``carry`` columns."""
+def message_features(
+    messages: DataFrame, carry: tuple[str, ...] = ("partition", "offset"), defaults: FlagDefaults = DEFAULTS
+) -> DataFrame:
+    """Accepted messages as 12-column feature rows followed by the ``carry`` columns. ``defaults`` stand
+    for unknown flags."""
     c = classified_messages(messages)
-    return rows_where(c, F.col("reason").isNull(), [*feature_columns(), *carry_columns(carry)])
+    return rows_where(c, F.col("reason").isNull(), [*feature_columns(defaults), *carry_columns(carry)])
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
