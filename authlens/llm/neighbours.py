@@ -3,12 +3,12 @@
 Vectors that are equal are one node, so a vector with very many copies costs no more than any other.
 Nodes first get neighbours from blocks of nodes that lie close together in random projections. Then
 each round of NN-descent joins every node's neighbours with each other, as a neighbour of a neighbour
-is likely to be a neighbour, and keeps the nearest, until few neighbours are new. A query walks that
-graph: of the best nodes it has found, it keeps visiting the neighbours until none of them is new. It
-then widens its beam, the number of nodes it keeps, until that finds nothing nearer.
+is likely to be a neighbour, and keeps the nearest, until few neighbours are new.
 
-The graph works on half-precision unit vectors; what is returned is ranked by the exact cosine, among
-all nodes that rounding could have put behind others.
+The nodes are dealt into shards that fit a task, and only nodes of one shard are ever neighbours, so a task
+can walk a shard's whole graph. Of the best nodes that a query has found, it keeps visiting the neighbours
+until none of them is new. It then widens its beam, the number of nodes it keeps, until that finds nothing
+nearer. The best of all shards, by the exact cosine, are the result.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authlens.llm.text import read
+from authlens.operators.lookup import looked_up
 from authlens.session import checkpoint_root
 
 # Ship this module's functions to Python workers by value, so executors need not have the
@@ -34,18 +35,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 1024  # nodes that are compared with each other at the start
 STEP = 2.0**-12  # cosines that differ by less count as equal in the graph
-# More than two half-precision cosines that are in the wrong order can differ by: 2^-10 for each, and STEP.
-MARGIN = 0.003
+MARGIN = 1e-5  # more than single precision can be wrong by
+SHARD_NODES = 1 << 16
+SHARD_BYTES = 1 << 28  # of a shard's vectors in double precision
+TOGETHER = 64  # queries that walk a graph at the same time
+ENTRIES = 1024  # nodes that a walk chooses its first ones from
+STRIDE = 8  # nodes that a query visits in a step
 EDGE = "node long, other long, near float"
 
 
 @dataclass
 class VectorIndex:
-    """``members``: the smallest ids of each node with their rank, and its vector. ``graph``: each
-    node's neighbours in both directions, with their packed unit vectors."""
+    """``nodes``: each distinct vector (``node``, ``embedding``), the smallest ``ids`` that have it, and the
+    ``others`` it is linked to. ``shards``: the number of parts; a node's part follows from its number."""
 
-    members: DataFrame
-    graph: DataFrame
+    nodes: DataFrame
+    shards: int
 
 
 def usable(vector: Column) -> Column:
@@ -164,22 +169,26 @@ def build_index(
     order = Window.partitionBy("node").orderBy("vec_id")
     members = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= spares).checkpoint()
     units = members.where(F.col("rank") == 1).select("node", "embedding", packed("embedding").alias("unit")).checkpoint()
-    parts = max(1, -(-units.count() // (8 * BLOCK)))
-    size = units.select(F.max(F.size("embedding"))).first()[0] or 1
+    held = units.agg(F.count(F.lit(1)).alias("nodes"), F.max(F.size("embedding")).alias("size")).first()
+    parts, size = max(1, -(-held.nodes // (8 * BLOCK))), held.size or 1
+    shards = max(1, -(-held.nodes // min(SHARD_NODES, max(BLOCK, SHARD_BYTES // (8 * size)))))
     directions, found = np.random.default_rng(seed), []
     for _ in range(projections):
         lines = [F.array(*map(F.lit, directions.normal(size=size).tolist())) for _ in range(5)]
         side = sum((F.when(dot(F.col("embedding"), line) > 0, 1 << i).otherwise(0) for i, line in enumerate(lines[1:])), F.lit(0))
         near = units.select("node", "unit", side.alias("side"), dot(F.col("embedding"), lines[0]).alias("place"))
-        blocks = near.repartitionByRange(parts, "side", "place").sortWithinPartitions("side", "place").select("node", "unit")
+        order = [shard_of("node", shards), F.col("side"), F.col("place")]
+        blocks = near.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("node", "unit")
         found.append(blocks.mapInArrow(block_edges(degree), EDGE))
     edges = found[0]
     for more in found[1:]:
         edges = edges.unionByName(more)
-    units = units.select("node", "unit")
+    if shards > 1:  # a block may hold the end of one shard and the beginning of the next
+        edges = edges.where(shard_of("node", shards) == shard_of("other", shards))
+    vectors, units = units.select("node", "embedding"), units.select("node", "unit")
     edges = nearest(edges.groupBy("node", "other").agg(F.max("near").alias("near")), "node", degree).checkpoint()
-    total, new = edges.count(), None
-    while new is None or new > settled * total:
+    settling = True
+    while settling:
         worst = edges.groupBy("node").agg(F.min("near").alias("worst"))
         hubs = both_ways(edges, degree).select(F.col("node").alias("hub"), F.col("other").alias("node"))
         joined = hubs.join(units.join(worst, "node"), "node").select("hub", "node", "unit", "worst")
@@ -187,91 +196,152 @@ def build_index(
         edges = edges.withColumn("new", F.lit(False)).unionByName(better.withColumn("new", F.lit(True)))
         edges = edges.groupBy("node", "other").agg(F.max("near").alias("near"), F.min("new").alias("new"))
         edges = nearest(edges, "node", degree).checkpoint()
-        total, new = edges.count(), edges.where("new").count()
+        settling = edges.agg(F.coalesce(F.count_if("new") > settled * F.count(F.lit(1)), F.lit(False))).first()[0]
         edges = edges.drop("new")
-    neighbours = both_ways(edges, degree).join(units.withColumnRenamed("node", "other"), "other")
-    graph = neighbours.groupBy("node").agg(F.collect_list("other").alias("others"), F.collect_list("unit").alias("units"))
-    return VectorIndex(members, graph.persist(StorageLevel.MEMORY_AND_DISK))
-
-
-@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("other", T.LongType()), T.StructField("near", T.FloatType())])))
-def visit(unit: pd.Series, worst: pd.Series, others: pd.Series, units: pd.Series) -> pd.Series:
-    """The neighbours that are nearer to a query than the worst it keeps."""
-    out = []
-    for query, cut, ids, vectors in zip(unit, worst, others, units):
-        near = matrix(list(vectors)) @ np.frombuffer(query, dtype="<f2").astype(np.float32)
-        keep = np.flatnonzero(near > cut)
-        out.append([{"other": int(ids[i]), "near": float(near[i])} for i in keep])
-    return pd.Series(out)
-
-
-def walk(index: VectorIndex, starts: DataFrame, best: DataFrame, beam: int) -> DataFrame:
-    """Greedy search from the nodes in ``best`` (``node``, ``other``, ``near``) for the ``beam`` nodes
-    nearest to each ``node`` of ``starts`` (with its ``unit`` vector), in the columns of ``best``."""
-    best = best.withColumn("visited", F.lit(False)).checkpoint()
-    while not best.where(~F.col("visited")).isEmpty():
-        full = F.when(F.count(F.lit(1)) >= beam, F.min("near")).otherwise(F.lit(-2.0)).cast("float")
-        queries = starts.join(best.groupBy("node").agg(full.alias("worst")), "node")
-        to_visit = best.where(~F.col("visited")).select("node", "other").join(queries, "node")
-        edges = index.graph.withColumnRenamed("node", "other")
-        seen = to_visit.join(edges, "other").select("node", F.explode(visit("unit", "worst", "others", "units")).alias("_e"))
-        new = seen.select("node", "_e.other", "_e.near", F.lit(False).alias("visited"))
-        best = best.withColumn("visited", F.lit(True)).unionByName(new)
-        best = best.groupBy("node", "other").agg(F.max("near").alias("near"), F.max("visited").alias("visited"))
-        best = nearest(best, "node", beam).checkpoint()
-    return best.select("node", "other", "near")
-
-
-def widening_walk(index: VectorIndex, starts: DataFrame, count: int, beam: int) -> DataFrame:
-    """The nodes found for each ``node`` of ``starts`` that can be among its ``count`` nearest by the exact
-    cosine. Each query's beam doubles until that brings the nearest no nearer and the beam ends with
-    nodes that can't be among them, or until it holds all nodes within reach."""
-    own = F.lit(2.0).cast("float")  # before all others
-    best = starts.select("node", F.col("node").alias("other"), own.alias("near"))
-    open_, found = starts.select("node", "unit", F.lit(-9.0).alias("before")), None
-    while not open_.isEmpty():
-        best = walk(index, open_.select("node", "unit"), best, beam)
-        top = F.slice(F.sort_array(F.collect_list("near"), asc=False), 1, count + 1)
-        reached = best.groupBy("node").agg(F.count(F.lit(1)).alias("held"), F.min("near").alias("last"), top.alias("top"))
-        sums = F.aggregate("top", F.lit(0.0), lambda total, near: total + near)
-        least = F.element_at("top", -1) - MARGIN
-        wider = (F.col("held") >= beam) & ((sums > F.col("before") + 1e-5) | (F.col("last") >= least))
-        state = open_.join(reached, "node").select("node", "unit", sums.alias("before"), least.alias("least"), wider.alias("wider")).checkpoint()
-        done = best.join(state.where(~F.col("wider")).select("node", "least"), "node").where(F.col("near") >= F.col("least"))
-        done = done.select("node", "other", "near").checkpoint()
-        found = done if found is None else found.unionByName(done)
-        open_ = state.where("wider").drop("wider", "least")
-        best, beam = best.join(open_.select("node"), "node"), 2 * beam
-    return best if found is None else found
-
-
-def search(index: VectorIndex, queries: DataFrame, count: int = 5, beam: int = 160) -> DataFrame:
-    """The ``count`` nearest vectors found for each of the indexed vectors whose ids are in
-    ``queries`` (``vec_id``, ``embedding``), without the query's own id.
+    links = both_ways(edges, degree).groupBy("node").agg(F.collect_list("other").alias("others"))
+    ids = members.groupBy("node").agg(F.collect_list("vec_id").alias("ids"))
+    nodes = vectors.join(ids, "node").join(links, "node", "left")
+    return VectorIndex(nodes.withColumn("others", F.coalesce("others", F.array().cast("array<long>"))).checkpoint(), shards)
+
+
+def shard_of(node: str, shards: int) -> Column:
+    """Nodes are numbered by a hash, so shards are equally large."""
+    return F.pmod(F.col(node), F.lit(shards))
+
+
+class Graph:
+    """The graph of one shard: ``vectors``, their ``units`` in single precision, and ``links``, the places of
+    each node's neighbours, filled up with the node's own."""
+
+    def __init__(self, nodes: np.ndarray, vectors: np.ndarray, others: list[np.ndarray], ids: list[np.ndarray]) -> None:
+        order = np.argsort(nodes)
+        self.vectors = vectors[order] / np.abs(vectors[order]).max(axis=1, keepdims=True)
+        self.lengths = np.sqrt((self.vectors * self.vectors).sum(axis=1))
+        self.units = (self.vectors / self.lengths[:, None]).astype(np.float32)
+        self.ids = [ids[i] for i in order]
+        counts = np.array([len(others[i]) for i in order])
+        self.links = np.repeat(np.arange(len(nodes), dtype=np.int32)[:, None], max(1, counts.max()), axis=1)
+        self.links[np.arange(self.links.shape[1]) < counts[:, None]] = np.searchsorted(nodes[order], np.concatenate([others[i] for i in order]))
+        self.entries = np.random.default_rng(1).permutation(len(nodes))[:ENTRIES]
+
+    def walk(self, queries: np.ndarray, near: np.ndarray, visited: np.ndarray, beam: int) -> None:
+        """Visit the neighbours of each query's ``beam`` nearest nodes until all of those are visited.
+        ``near`` holds the cosine of every node that was met, and -9 for the others."""
+        rows, beam = np.arange(len(queries))[:, None], min(beam, near.shape[1])
+        held = np.argpartition(-near, beam - 1, axis=1)[:, :beam]
+        last = np.zeros(near.shape, dtype=np.int32)
+        while True:
+            waiting = np.where(visited[rows, held] | (near[rows, held] < -8), -9, near[rows, held])
+            k = min(STRIDE, beam)
+            chosen = np.argpartition(-waiting, k - 1, axis=1)[:, :k]
+            if not (np.take_along_axis(waiting, chosen, 1) > -9).any():
+                return
+            # A query without waiting nodes visits others again, which finds nothing new.
+            nodes = np.take_along_axis(held, chosen, 1)
+            visited[rows, nodes] = True
+            met = self.links[nodes].reshape(len(queries), -1)
+            places = np.arange(met.shape[1], dtype=np.int32)
+            last[rows, met] = places
+            new = (near[rows, met] < -8) & (last[rows, met] == places)  # each node once
+            i, j = np.nonzero(new)
+            found = np.full(met.shape, -9, dtype=np.float32)
+            found[i, j] = np.einsum("kd,kd->k", self.units[met[i, j]], queries[i])
+            near[i, met[i, j]] = found[i, j]
+            both, cosines = np.hstack([held, met]), np.hstack([near[rows, held], found])
+            held = np.take_along_axis(both, np.argpartition(-cosines, beam - 1, axis=1)[:, :beam], 1)
+
+    def nearest(self, vectors: np.ndarray, count: int, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the ``count`` nearest ids found and their exact cosines, ties by smaller id."""
+        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        queries = (vectors / lengths[:, None]).astype(np.float32)
+        near = np.full((len(queries), len(self.units)), -9, dtype=np.float32)
+        near[:, self.entries] = queries @ self.units[self.entries].T
+        visited = np.zeros(near.shape, dtype=bool)
+        top = min(count, near.shape[1])
+        open_, before = np.arange(len(queries)), np.full((len(queries), top), -9, dtype=np.float32)
+        while len(open_):
+            own, seen = near[open_], visited[open_]
+            self.walk(queries[open_], own, seen, beam)
+            near[open_], visited[open_] = own, seen
+            best = -np.sort(np.partition(-own, top - 1, axis=1)[:, :top], axis=1)
+            # Nodes that may belong to the nearest must all be within the beam.
+            tied = (own >= best[:, -1:] - MARGIN).sum(axis=1) >= beam
+            wider = ((best > before[open_] + MARGIN).any(axis=1) | tied) & (beam < near.shape[1])
+            before[open_] = best
+            open_, beam = open_[wider], 2 * beam
+        for vector, length, own, last in zip(vectors, lengths, near, before[:, -1]):
+            found = np.flatnonzero(own >= last - MARGIN)
+            cosines = (self.vectors[found] * vector).sum(axis=1) / (self.lengths[found] * length)
+            ids, cosines = np.concatenate([self.ids[i] for i in found]), np.repeat(cosines, [len(self.ids[i]) for i in found])
+            order = np.lexsort((ids, -cosines))[:count]
+            yield ids[order], cosines[order]
+
+
+def lists(column: pa.Array) -> list[np.ndarray]:
+    values, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(np.diff(column.offsets.to_numpy()))
+    return np.split(values, ends[:-1]) if len(ends) else []
+
+
+def search_shards(count: int, beam: int):
+    """Walk the graph of each ``task`` with its queries. Rows without ``ids`` are queries and follow the
+    task's nodes."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, parts, graph = None, [], None
+        for batch in batches:
+            tasks, asks = batch.column("task").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero((np.diff(tasks) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for first, last in zip([0, *edges], [*edges, len(tasks)]):
+                if first == last:
+                    continue
+                some = batch.slice(first, last - first)
+                if tasks[first] != task:
+                    task, parts, graph = tasks[first], [], None
+                nodes = some.column("node").to_numpy()
+                vectors = np.array(lists(some.column("embedding")))
+                if not asks[first]:
+                    parts.append((nodes, vectors, lists(some.column("others")), lists(some.column("ids"))))
+                    continue
+                if graph is None and parts:
+                    graph = Graph(*(np.concatenate([p[i] for p in parts]) for i in (0, 1)), *(sum((p[i] for p in parts), []) for i in (2, 3)))
+                    parts = []
+                for at in range(0, len(nodes) if graph else 0, TOGETHER):
+                    found = list(graph.nearest(vectors[at : at + TOGETHER], count, beam))
+                    own = np.repeat(nodes[at : at + TOGETHER], [len(ids) for ids, _ in found])
+                    columns = [own, *(np.concatenate([f[i] for f in found]) for i in (0, 1))]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "vec_id", "score"])
+
+    return answer
+
+
+def search(index: VectorIndex, queries: DataFrame, count: int = 5, beam: int = 128) -> DataFrame:
+    """The ``count`` nearest vectors found for each of the vectors in ``queries`` (``vec_id``,
+    ``embedding``), without the query's own id.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original
     vectors in double precision. Ties go to the smaller ``vec_id``. With fewer candidates than
     ``count`` there are fewer rows; unusable queries have none. ``beam`` is the width to start with: a
     larger one finds more of the true neighbours and takes longer.
     """
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("_own"))
-    asked = asked.where(usable(F.col("_own"))).withColumn("node", F.xxhash64("_own"))
-    vectors = index.members.where(F.col("rank") == 1).select("node", "embedding")
-    starts = vectors.join(asked.select("node").distinct(), "node").select("node", "embedding", packed("embedding").alias("unit"))
-    starts = starts.checkpoint()
-    found = widening_walk(index, starts.select("node", "unit"), count, beam)
-    pairs = found.join(starts.select("node", F.col("embedding").alias("_a")), "node").join(
-        vectors.select(F.col("node").alias("other"), F.col("embedding").alias("_b")), "other"
-    )
-    a, b = F.col("_a"), F.col("_b")
-    exact = dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
-    members = index.members.select(F.col("node").alias("other"), "vec_id")
-    ranked = pairs.select("node", "other", exact.alias("score")).join(members, "other")
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    asked = asked.where(usable(F.col("embedding"))).withColumn("node", F.xxhash64("embedding"))
+    # Few shards are each searched by several tasks, which share the queries.
+    lanes = max(1, queries.sparkSession.sparkContext.defaultParallelism // index.shards)
+    lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    nodes = index.nodes.select("*", lane.alias("lane"))
+    nodes = nodes.withColumn("task", shard_of("node", index.shards) * lanes + F.col("lane")).withColumn("asks", F.lit(False)).drop("lane")
+    distinct = asked.groupBy("node").agg(F.any_value("embedding").alias("embedding"))
+    every = distinct.select("*", F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1))).alias("shard"))
+    every = every.withColumn("task", F.col("shard") * lanes + F.pmod(F.xxhash64("node"), F.lit(lanes))).withColumn("asks", F.lit(True)).drop("shard")
+    rows = nodes.unionByName(every, allowMissingColumns=True).repartition(index.shards * lanes, "task").sortWithinPartitions("task", "asks")
+    # A query is its own nearest, so one more is needed.
+    found = rows.mapInArrow(search_shards(count + 1, beam), "node long, vec_id long, score double")
     by_node = Window.partitionBy("node").orderBy(F.col("score").desc(), "vec_id")
-    ranked = ranked.withColumn("_rank", F.row_number().over(by_node)).where(F.col("_rank") <= count + 1)
-    lists = ranked.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("_rank", "vec_id", "score"))).alias("_found"))
+    found = found.withColumn("_rank", F.row_number().over(by_node)).where(F.col("_rank") <= count + 1)
+    found = found.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("_rank", "vec_id", "score"))).alias("_found"))
     others = F.filter("_found", lambda x: x["vec_id"] != F.col("query_id"))
-    answers = asked.select("query_id", "node").join(lists, "node").select("query_id", F.slice(others, 1, count).alias("_found"))
+    answers = looked_up(asked.select("query_id", "node"), "node", "query_id", found).select("query_id", F.slice(others, 1, count).alias("_found"))
     return answers.select("query_id", F.posexplode("_found").alias("_at", "_f")).select(
         "query_id", (F.col("_at") + 1).alias("rank"), "_f.vec_id", "_f.score"
     )
