@@ -9,6 +9,8 @@ The chunks at the edges of a passage hold lines of its surroundings. So the shor
 are as long as a passage, from each line on and up to each line, are compared too, by their SHA-256.
 Together they cover every repeated stretch of that length, whatever stands around it.
 
+Hashes are counted first. Only chunks whose hash may repeat then send their text to be compared.
+
 Single short lines (headings, signatures, licence notes) are no passages and always stay.
 """
 
@@ -18,9 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authlens.llm.text import let, read
+from authlens.session import new_work_dir
 
 # Ways in which the occurrences of one chunk are spread when they look up whether it repeats.
 SALTS = 16
+# Bits that remember which hashes repeat: 16 MB, whatever the number of documents.
+FILTER_BITS = 27
 
 
 def line_words(line: Column) -> Column:
@@ -92,13 +97,27 @@ def without_ranges(lines: Column, ranges: Column) -> Column:
     return F.array_join(F.flatten(parts), "\n")
 
 
+def may_repeat(chunks: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The ``chunks`` whose ``hash`` is among those of ``repeated``, and a few others.
+
+    The hashes set bits in a bitmap of a fixed size, which every task gets. The more hashes there are, the
+    more other chunks pass, but none that repeats is ever lost.
+    """
+    at = F.pmod("hash", F.lit(1 << FILTER_BITS))
+    bits = repeated.groupBy(F.bitmap_bucket_number(at).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_bits"))
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = chunks.withColumn("_bucket", F.bitmap_bucket_number(at)).join(F.broadcast(bits), "_bucket")
+    return found.where(F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1).drop("_bucket", "_bits")
+
+
 def remove_repeated_passages(
     docs: DataFrame, mean_lines: int = 3, passage_words: int = 50, least_words: int = 10
 ) -> DataFrame:
     """Remove repeated passages of at least ``passage_words`` words, and shorter repeated chunks of at
     least two lines, from the texts of ``docs`` (``doc_id``, ``text`` and any others).
 
-    Returns the columns of ``docs`` with the new ``text``, and ``removed_lines``. The occurrence in
+    Returns the columns of ``docs`` with the new ``text``, and ``removed_lines`` unless they have such a column. The occurrence in
     the smallest ``doc_id`` stays, the first one there, with all that overlaps it. Chunks with fewer than ``least_words`` words
     stay everywhere. Null and empty texts stay as they are. A text of repeated chunks alone becomes
     empty. Rows that are equal in ``doc_id`` and ``text`` count as one document: each of them keeps
@@ -126,13 +145,17 @@ def remove_repeated_passages(
         return chunks.select("_doc", "_id", "_text", "_c.*")
 
     place = F.struct("_doc", "_id", "_text", "first")
+    written = new_work_dir(docs.sparkSession, "passages") + "/places"
+    passages().write.parquet(written)
+    places = docs.sparkSession.read.parquet(written)
+    often = places.groupBy("hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     # Grouping by the text itself compares the bytes. Different chunks with one hash all stay.
-    same = passages("text").groupBy("hash", "text").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_kept"))
+    same = may_repeat(passages("text"), often).groupBy("hash", "text").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_kept"))
     repeated = same.groupBy("hash").agg(F.count(F.lit(1)).alias("_texts"), F.sum("_n").alias("_n"), F.min("_kept").alias("_kept"))
     repeated = repeated.where((F.col("_texts") == 1) & (F.col("_n") > 1)).select(
         "hash", "_kept", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     )
-    occurrences = passages().select("hash", place.alias("_place"), "lines", F.pmod("_text", F.lit(SALTS)).cast("int").alias("_salt"))
+    occurrences = may_repeat(places, often).select("hash", place.alias("_place"), "lines", F.pmod("_text", F.lit(SALTS)).cast("int").alias("_salt"))
     within = lambda c: F.col("_place")[c].eqNullSafe(F.col("_kept")[c])
     kept = within("_doc") & within("_id") & within("_text") & (F.col("_place.first") < F.col("_kept.first") + F.col("lines"))
     removed = occurrences.join(repeated, ["hash", "_salt"]).where(~kept).select("_place._id", "_place._text", "_place.first", "lines")
@@ -146,8 +169,8 @@ def remove_repeated_passages(
     text = F.col("_own.text")
     new = F.when(F.col("_removed").isNull(), text).otherwise(let(F.split(text, "\n"), lambda x: without_ranges(x, F.col("_removed"))))
     count = F.aggregate("_removed", F.lit(0), lambda total, c: total + c["lines"])
-    own = [(new if c == "text" else F.col("_own")[c]).alias(c) for c in docs.columns if c != "removed_lines"]
-    return found.select(*own, F.coalesce(count, F.lit(0)).alias("removed_lines"))
+    own = [(new if c == "text" else F.col("_own")[c]).alias(c) for c in docs.columns]
+    return found.select(*own, *[F.coalesce(count, F.lit(0)).alias("removed_lines") for _ in range("removed_lines" not in docs.columns)])
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

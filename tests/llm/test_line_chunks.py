@@ -48,7 +48,7 @@ def test_odd_documents(odd_documents):
     found = remove_repeated_passages(odd_documents)
     assert sorted(found.columns) == sorted(odd_documents.columns)
     rows, before = found.collect(), odd_documents.collect()
-    assert len(rows) == len(before) and all(row._key == "kept" for row in rows)
+    assert len(rows) == len(before) and all(row._key == row.removed_lines == "kept" for row in rows)
     # Equal rows count as one document, so both copies of document 1 keep the passage; document 8 loses it.
     assert sum(row.text == before[0].text for row in rows) == 2
     assert [row.text for row in rows if row.doc_id == 8] == [""]
