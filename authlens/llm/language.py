@@ -169,12 +169,12 @@ def label_words(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.nd
     return labels
 
 
-def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> DataFrame:
-    """Add a struct ``language`` to ``docs`` (any columns, among them ``text``).
+def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0, name: str = "language") -> DataFrame:
+    """Add a struct, called ``name``, to ``docs`` (any other columns, among them ``text``).
 
     It holds ``lang`` (the language of most letters), ``score`` (its share of the letters that are
-    in a script the model knows) and ``spans`` (``lang``, ``start``, ``end`` in code points, in
-    order). Texts without a letter, null ones included, get ``und``, score 0 and no spans, as do
+    in a script the model knows), ``known`` (the share of letters in such scripts, whatever the
+    language) and ``spans`` (``lang``, ``start``, ``end`` in code points, in order). Texts without a letter, null ones included, get ``und``, score 0 and no spans, as do
     all if the model knows no language. A tie goes to the first language in code point order.
     """
 
@@ -196,7 +196,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> Da
             of_text = np.searchsorted(opened, firsts)
             for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):
                 if a == b:
-                    out.append((UNDETERMINED, 0.0, []))
+                    out.append((UNDETERMINED, 0.0, 0.0, []))
                     continue
                 shares = np.bincount(labels[a:b], letters[a:b] + 0.0, minlength=len(model.languages))
                 sure = np.bincount(labels[a:b], letters[a:b] * known[a:b], minlength=len(model.languages))
@@ -205,13 +205,13 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> Da
                     (model.languages[labels[opened[k]]], int(begins[opened[k]] - arrays.starts[i]), int(ends[closed[k]] - arrays.starts[i]))
                     for k in range(of_text[i], of_text[i + 1])
                 ]
-                out.append((model.languages[main], float(sure[main] / shares.sum()), spans))
-        return pd.DataFrame(out, columns=["lang", "score", "spans"])
+                out.append((model.languages[main], float(sure[main] / shares.sum()), float(sure.sum() / shares.sum()), spans))
+        return pd.DataFrame(out, columns=["lang", "score", "known", "spans"])
 
-    kind = "lang string, score double, spans array<struct<lang:string,start:long,end:long>>"
+    kind = "lang string, score double, known double, spans array<struct<lang:string,start:long,end:long>>"
     # Marked so that the optimizer doesn't repeat it in every filter and column that reads the struct.
     labelled = F.pandas_udf(label, kind).asNondeterministic()
-    return docs.withColumn("language", labelled(F.col("text").cast("string")))
+    return docs.withColumn(name, labelled(F.col("text").cast("string")))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

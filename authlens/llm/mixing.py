@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from authlens.llm.text import read, word_count
+from authlens.llm.text import free_name, read, word_count
 
 # Slices per source for the running sums.
 SLICES = 4096
@@ -66,10 +66,11 @@ def mix(
     budget_share: float = 1.5,
     max_passes: int = 2,
     seed: int = 42,
+    name: str = "mix",
 ) -> DataFrame:
     """Queue ``docs`` (``doc_id``, ``text``, ``source`` and any others) by source and serve them.
 
-    Adds to every document a struct ``mix`` with ``size`` (words of its text), ``source_size``,
+    Adds to every document a struct, called ``name`` (which replaces such a column), with ``size`` (words of its text), ``source_size``,
     ``target`` (words to take from its source), and for each pass through the source the
     document's ``finish`` (virtual finish time) and ``served`` words: all of them, none, or, for
     the one document that its source is serving when the budget runs out, the first few.
@@ -105,7 +106,7 @@ def mix(
         F.array(*(F.try_divide(end, F.col("weight")) for end in ends)).alias("finish"),
         F.array(*(upto(end) - upto(end - F.col("_size")) for end in ends)).alias("served"),
     )
-    return queued.select(*(F.col("_doc")[c].alias(c) for c in docs.columns if c != "mix"), mixed.alias("mix"))
+    return queued.select(*(F.col("_doc")[c].alias(c) for c in docs.columns if c != name), mixed.alias(name))
 
 
 def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
@@ -113,17 +114,15 @@ def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     time so that the sources interleave. A document that is taken twice comes twice; the one a
     source is serving when the budget runs out ends there. Documents without words are left out.
     """
-    passes = F.explode(F.arrays_zip(F.col("mix.finish").alias("finish"), F.col("mix.served").alias("served")))
-    taken = mix(docs, **settings).withColumn("_pass", passes).where(F.col("_pass.served") > 0)
+    name = free_name(docs, "mix")
+    served = free_name(docs, "served")
+    passes = F.explode(F.arrays_zip(F.col(name)["finish"].alias("finish"), F.col(name)["served"].alias("served")))
+    taken = mix(docs, name=name, **settings).withColumn(served, passes).where(F.col(served)["served"] > 0)
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the space before it
-    part = F.array_join(F.slice(words, F.lit(1), F.col("_pass.served").cast("int")), "")
-    text = F.when(F.col("_pass.served") < F.col("mix.size"), part).otherwise(F.col("text"))
-    return (
-        taken.withColumn("text", text)
-        .repartitionByRange("_pass.finish", "doc_id")
-        .sortWithinPartitions("_pass.finish", "doc_id")
-        .select(*docs.columns)
-    )
+    part = F.array_join(F.slice(words, F.lit(1), F.col(served)["served"].cast("int")), "")
+    text = F.when(F.col(served)["served"] < F.col(name)["size"], part).otherwise(F.col("text"))
+    order = [F.col(served)["finish"], F.col("doc_id")]
+    return taken.withColumn("text", text).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,3 +26,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -16,11 +16,11 @@ from authlens.llm.line_chunks import remove_repeated_passages
 from authlens.llm.mixing import mixed_texts
 from authlens.llm.packing import default_tokenizer, pack
 from authlens.llm.simhash import without_near_duplicates
-from authlens.llm.text import read
+from authlens.llm.text import free_name, read
 from authlens.session import new_work_dir
 
-# Share of a text's letters that must be in its main language.
-MAIN_LANGUAGE = 0.5
+# Share of a text's letters that must be in recognised languages, one or several.
+KNOWN_LANGUAGES = 0.5
 
 
 def recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -29,11 +29,12 @@ def recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with a recognised main language, which also fills in a missing ``lang``."""
+    """Documents in recognised languages; the main one fills in a missing ``lang``."""
     model = train_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    found = identify(docs, model)
-    kept = found.where((F.col("language.lang") != UNDETERMINED) & (F.col("language.score") >= MAIN_LANGUAGE))
-    return kept.withColumn("lang", F.coalesce("lang", "language.lang")).select(*docs.columns)
+    name = free_name(docs, "language")
+    found = identify(docs, model, name=name)
+    kept = found.where((F.col(name)["lang"] != UNDETERMINED) & (F.col(name)["known"] >= KNOWN_LANGUAGES))
+    return kept.withColumn("lang", F.coalesce(F.col("lang"), F.col(name)["lang"])).select(*docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -54,5 +54,6 @@ def test_odd_documents(odd_documents):
     assert len(found) == odd_documents.count() and all(row._key == "kept" for row in found)
     assert all(row.mix["size"] == 0 and sum(row.mix.served) == 0 for row in found if not (row.text or "").strip())
     assert mixed_texts(odd_documents).columns == odd_documents.columns
+    assert mixed_texts(odd_documents).where("mix <> 'kept' OR served <> 'kept' OR size <> 'kept'").count() == 0
     assert mixed_texts(odd_documents).where(F.length("text") == 0).count() == 0
     assert mix(odd_documents.limit(0)).count() == 0
