@@ -1,10 +1,8 @@
-"""Event-time window jobs on the login topic (tumbling, sliding and session windows) and
-running counters.
+"""Event-time window jobs on the login topic (tumbling and session windows) and running counters.
 
 Windowed jobs keep their state in Spark's state store with a one-hour watermark on the
-login time (late rows beyond it are dropped). Each micro-batch's updated windows are
-upserted into a keyed table by (key, window start), so the table always holds the current
-count of every window, finished or not; ``append`` variants emit finished windows only.
+login time (late rows beyond it are dropped). Finished windows are appended to a folder, and open
+ones can be read from the state.
 """
 
 from __future__ import annotations
@@ -19,37 +17,17 @@ from authlens.plans.features import classified_messages, message_features
 from authlens.sources import tables
 from authlens.schema import ACCEPTED, REASONS
 from authlens.session import new_work_dir, use_utc
-from authlens.sinks.keyed_table import KeyedTable
 from authlens.streaming.common import await_caught_up, feature_stream, topic_stream
+from authlens.streaming.profile_stream import FILES_PER_BATCH
 
 WATERMARK = "1 hour"
-BATCH_ORDER = [("_batch", T.LongType())]
-
-
-def _upsert_writer(table: KeyedTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
-
-    return write
-
-
-def _run_upserts(agg: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    table.create_if_absent(agg.sparkSession)
-    w = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_writer(table))
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
-
 
 def failed_window_counts(messages: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Per user and tumbling window of login time: failed logins and all logins."""
     f = feature_stream(messages, carry=("login_time",)).withWatermark("login_time", WATERMARK)
+    # A sum and a count have different names in the state, which two counts would not have.
     agg = f.groupBy("user_id", F.window("login_time", size)).agg(
-        F.count_if(~F.col("login_successful")).alias("failures"),
+        F.sum((~F.col("login_successful")).cast("int")).alias("failures"),
         F.count(F.lit(1)).alias("logins"),
     )
     return agg.select(
@@ -83,62 +61,28 @@ def start_failed_windows_append(
     return w.start(path)
 
 
+def open_failed_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a stream of ``failed_window_counts`` has not finished yet, from its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    window = F.col(f"key.`{state.schema['key'].dataType.names[1]}`")
+    rows = state.select(
+        "key.user_id", window["start"].alias("window_start"), window["end"].alias("window_end"),
+        F.col("value.sum").alias("failures"), F.col("value.count").alias("logins"),
+    )
+    return rows.where(F.col("failures") > 0)
+
+
 def failed_login_windows(spark: SparkSession, base: str) -> DataFrame:
     """Failed logins per user in 10-minute windows: those that the stream has finished and
     appended, and those still open when it caught up."""
     use_utc(spark)
     work = new_work_dir(spark, "failed-windows")
     q = start_failed_windows_append(
-        topic_stream(spark, base), f"{work}/windows", f"{work}/checkpoint", {"availableNow": True}
+        topic_stream(spark, base, FILES_PER_BATCH), f"{work}/windows", f"{work}/checkpoint", {"availableNow": True}
     )
     await_caught_up(q)
     finished = spark.read.schema(FAILED_WINDOW_SCHEMA).parquet(f"{work}/windows")
-    # Windows that end after the last watermark have not been appended yet.
-    progress = q.lastProgress
-    watermark = progress["eventTime"].get("watermark") if progress else None
-    current = failed_window_counts(tables.login_messages(spark, base)).where(F.col("failures") > 0)
-    if watermark:
-        current = current.where(F.col("window_end") > F.lit(watermark).cast("timestamp"))
-    return finished.unionByName(current)
-
-
-SLIDING_SCHEMA = T.StructType(
-    [
-        T.StructField("country", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("attack_logins", T.LongType()),
-        T.StructField("users", T.LongType()),
-    ]
-)
-
-
-def sliding_attack_windows(messages: DataFrame) -> DataFrame:
-    """Attack-address logins and distinct users per country in 1-hour windows sliding
-    every 5 minutes (distinct users kept as a set in state)."""
-    f = feature_stream(messages, carry=("login_time",)).where(F.col("is_attack_ip"))
-    f = f.withWatermark("login_time", WATERMARK)
-    agg = f.groupBy("country", F.window("login_time", "1 hour", "5 minutes")).agg(
-        F.count(F.lit(1)).alias("attack_logins"),
-        F.collect_set("user_id").alias("_users"),
-    )
-    return agg.select(
-        "country",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "attack_logins",
-        F.size("_users").cast("long").alias("users"),
-    )
-
-
-def sliding_attack_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Streaming attack-address logins per country in sliding one-hour windows."""
-    use_utc(spark)
-    work = new_work_dir(spark, "sliding-attacks")
-    table = KeyedTable(f"{work}/windows", SLIDING_SCHEMA, ["country", "window_start"], BATCH_ORDER)
-    q = _run_upserts(sliding_attack_windows(topic_stream(spark, base)), table, f"{work}/checkpoint", {"availableNow": True})
-    await_caught_up(q)
-    return table.read(spark)
+    return finished.unionByName(open_failed_windows(spark, f"{work}/checkpoint"))
 
 
 SESSION_SCHEMA = T.StructType(

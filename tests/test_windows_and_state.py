@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from authlens.plans.features import login_rejects, message_features
 from authlens.sources import tables
-from authlens.streaming import state, windows
+from authlens.sinks.messages import write_message_files
+from authlens.streaming import panes, state, windows
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +110,7 @@ def test_sliding_attack_windows_within_late_bounds(spark, sf001, arrivals):
                 d[(r.country, start)][0] += 1
                 d[(r.country, start)][1].add(r.user_id)
     got = {(r.country, r.window_start): (r.attack_logins, r.users)
-           for r in windows.sliding_attack_counts(spark, sf001).collect()}
+           for r in panes.sliding_attack_counts(spark, sf001).collect()}
     for key, (n, users) in strict.items():
         assert key in got
         assert n <= got[key][0] <= full[key][0]
@@ -137,3 +138,29 @@ def test_record_dedup_across_many_batches(spark, sf001):
     one = state.stream_record_dedup(spark, sf001)
     assert sorted(many.collect()) == sorted(one.collect())
     assert len({p.name for p in __import__("pathlib").Path(f"{work}/out").iterdir() if p.name.startswith("batch_id=")}) > 1
+
+
+def test_bursts_over_partitions_batches_and_a_restart(spark, sf001, tmp_path):
+    """Partitions are read one after the other, in small batches, with a restart in between."""
+    messages = tables.read_table(spark, sf001, tables.LOGIN_TOPIC)
+    arrivals = message_features(messages, carry=("login_time", "timestamp", "partition", "offset")).orderBy("timestamp", "partition", "offset").collect()
+    full, strict, top = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0]), None
+    for r in arrivals:
+        late = top is not None and r.login_time < top - timedelta(hours=1)
+        top = r.login_time if top is None else max(top, r.login_time)
+        pane = r.login_time.replace(second=r.login_time.second // 10 * 10, microsecond=0)
+        for start in (pane - timedelta(seconds=10 * i) for i in range(6)):
+            for counts in [full] if late else [full, strict]:
+                counts[r.user_id, start][0] += 1
+                counts[r.user_id, start][1] += not r.login_successful
+    topic = str(tmp_path / "topic")
+    for half in (range(0, 3), range(3, 6)):
+        for partition in half:
+            write_message_files(messages.where(f"partition = {partition}"), f"{topic}/{partition}", max_messages_per_file=400)
+        counted = panes.run_pane_counts(spark, f"{topic}/*", str(tmp_path / "work"), ["user_id"], "10 seconds", files=2)
+    for found in (panes.login_bursts(counted), panes.login_velocity(spark, sf001)):
+        found = {(r.user_id, r.window_start): r for r in found.collect()}
+        assert set(strict) <= set(found) <= set(full)
+        for key, r in found.items():
+            assert strict[key][0] <= r.logins <= full[key][0] and strict[key][1] <= r.failures <= full[key][1]
+            assert r.burst == (r.logins >= 5) and r.window_end - r.window_start == timedelta(minutes=1)
