@@ -5,17 +5,13 @@ tables and banners. Each place where one is followed by a content word gives a s
 of that content word and the next. The set of a text's signatures is its fingerprint, and its
 likeness to another is their Jaccard similarity.
 
-Texts with few such places take every content word as one. Two texts are compared by the same kind of
-signature, so an edit that takes one of them below that limit doesn't make them unlike.
-
-Sets of very different length can't be alike, so sets fall into classes by length, and only sets of
-the same or neighbouring classes are compared.
+Lists and short texts have few common words. So the beginning of a text is such a place too, and some
+content words, chosen by their hash, are anchors like the common ones. Every text then has signatures in
+proportion to its length, and one rule holds for all.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,47 +28,34 @@ COMMON = (
     "pas", "pour", "que", "qui", "se", "son", "sur", "un", "une",
     "al", "como", "con", "del", "el", "las", "lo", "los", "más", "no", "para", "pero", "por", "su", "sus", "y",
 )
-# Texts with fewer places than this take every content word as one.
-FEW = 10
+# One in so many content words is an anchor.
+ANCHORS = 4
 
 
-def signature_sets(text: Column) -> Column:
-    """Both kinds of signatures of the whole text, as distinct sorted numbers: ``spots`` (after common
-    words) and ``words`` (of every content word), with the number of ``places`` after common words.
+def spot_signatures(text: Column) -> Column:
+    """The signatures of the whole text as distinct sorted numbers.
 
     Case and punctuation don't count. A text of common words alone has the one chain without words;
     null, empty and wordless texts have no signature. Equal texts have equal signatures.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
     common = lambda word: word.isin(*COMMON)
-    after_common = lambda word, i: (i > 0) & common(F.try_element_at(word, F.greatest(i, F.lit(1))))
+    anchor = lambda word: common(word) | (F.pmod(F.hash(word), F.lit(ANCHORS)) == 0)
 
     def content(word: Column) -> Column:
-        marked = F.transform(word, lambda x, i: F.struct(x.alias("word"), after_common(word, i).alias("spot")))
+        after_anchor = lambda i: (i == 0) | anchor(F.try_element_at(word, F.greatest(i, F.lit(1))))
+        marked = F.transform(word, lambda x, i: F.struct(x.alias("word"), after_anchor(i).alias("spot")))
         return F.filter(marked, lambda c: ~common(c["word"]))
 
     def chains(content: Column) -> Column:
-        chain = lambda c, i: F.hash(c["word"], F.try_element_at(content, i + 2)["word"])
-        return F.transform(content, lambda c, i: F.struct(chain(c, i).alias("chain"), c["spot"].alias("spot")))
-
-    def sets(word: Column, chain: Column) -> Column:
-        alone = F.array(F.hash(F.lit("")))
-        distinct = lambda found: F.sort_array(F.array_distinct(found["chain"]))
-        every = F.when((F.size(chain) == 0) & (F.size(word) > 0), alone).otherwise(distinct(chain))
-        at_spots = lambda spot: F.struct(F.size(spot).alias("places"), distinct(spot).alias("spots"), every.alias("words"))
-        return let(F.filter(chain, lambda c: c["spot"]), at_spots)
-
-    return let(words, lambda word: let(let(content(word), chains), lambda chain: sets(word, chain)))
+        chain = lambda c, i: F.when(c["spot"], F.hash(c["word"], F.try_element_at(content, i + 2)["word"]))
+        return F.sort_array(F.array_distinct(F.array_compact(F.transform(content, chain))))
 
+    def signatures(word: Column) -> Column:
+        # Common words alone, or no content word after an anchor.
+        return let(let(content(word), chains), lambda found: F.when((F.size(found) > 0) | (F.size(word) == 0), found).otherwise(F.array(F.hash(F.lit("")))))
 
-def own_signatures(sets: Column) -> Column:
-    """The kind of signatures that suits a text by itself."""
-    return F.when(sets["places"] < FEW, sets["words"]).otherwise(sets["spots"])
-
-
-def spot_signatures(text: Column) -> Column:
-    """The signatures that suit a text by itself (see ``signature_sets``)."""
-    return let(signature_sets(text), own_signatures)
+    return let(words, signatures)
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -80,24 +63,7 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def likeness(a: Column, b: Column, least: float = 0.01) -> Column:
-    """Jaccard similarity (0 to 1) of two signature sets; two empty sets are alike.
-
-    Values below ``least`` may come out as 0: sets whose sizes differ by more than that factor are two
-    length classes or more apart, and are not compared.
-    """
-    length_class = lambda x: F.floor(F.log(F.greatest(F.size(x), F.lit(1)).cast("double")) / -math.log(least))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity (0 to 1) of two signature sets; two empty sets are alike."""
     common = F.size(F.array_intersect(a, b))
-    compared = common / (F.size(a) + F.size(b) - common)
-    return (
-        F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
-        .when((F.size(a) == 0) | (F.size(b) == 0) | (F.abs(length_class(a) - length_class(b)) > 1), 0.0)
-        .otherwise(compared)
-    )
-
-
-def text_likeness(a: Column, b: Column) -> Column:
-    """``likeness`` of two texts by their ``signature_sets``: by every content word if either has few
-    places after common words."""
-    few = (a["places"] < FEW) | (b["places"] < FEW)
-    return F.when(few, likeness(a["words"], b["words"])).otherwise(likeness(a["spots"], b["spots"]))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(common / F.greatest(F.size(a) + F.size(b) - common, F.lit(1)))

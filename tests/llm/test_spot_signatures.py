@@ -1,6 +1,8 @@
+import re
+
 from pyspark.sql import functions as F
 
-from authlens.llm.spot_signatures import fingerprint, likeness, signature_sets, spot_signatures, text_likeness
+from authlens.llm.spot_signatures import ANCHORS, COMMON, fingerprint, likeness, spot_signatures
 
 from .conftest import prose
 
@@ -19,11 +21,17 @@ def test_likeness_follows_the_common_share(spark):
     assert found[0][2] == 1.0 and found[3][2] < 0.2 < found[2][2]
 
 
-def test_signatures_follow_common_words(spark):
-    row = spark.createDataFrame([("x " * 30 + "the red house of the old Garden, wall",)], "t string").select(spot_signatures(F.col("t"))).first()[0]
-    chains = [("red", "house"), ("old", "garden")]
-    expected = [spark.range(1).select(F.hash(F.lit(a), F.lit(b))).first()[0] for a, b in chains]
-    assert set(expected) <= set(row)
+def test_signatures_equal_those_found_by_hand(spark):
+    texts = ["x " * 30 + "the red house of the old Garden, wall", "Menu | Home | Contact | 12 | About", "of the", "wall", prose(3, 200)]
+    words = {w.lower() for text in texts for w in re.findall(r"\w+", text)}
+    hashes = {r.w: r.h for r in spark.createDataFrame([(w,) for w in words], "w string").select("w", F.hash("w").alias("h")).collect()}
+    found = spark.createDataFrame(list(enumerate(texts)), "i long, t string").select("i", spot_signatures(F.col("t"))).collect()
+    for i, signatures in found:
+        own = [w.lower() for w in re.findall(r"\w+", texts[i])]
+        content = [(w, at == 0 or own[at - 1] in COMMON or hashes[own[at - 1]] % ANCHORS == 0) for at, w in enumerate(own) if w not in COMMON]
+        chains = [(w, content[at + 1][0] if at + 1 < len(content) else None) for at, (w, spot) in enumerate(content) if spot]
+        expected = spark.createDataFrame(chains or [("", None)], "a string, b string").select(F.hash("a", "b")).distinct()
+        assert signatures == sorted(r[0] for r in expected.collect())
 
 
 def test_odd_texts(spark, odd_documents):
@@ -34,8 +42,8 @@ def test_odd_texts(spark, odd_documents):
     assert len({r.f for r in rows if r.text == rows[0].text}) == 1
 
 
-def test_one_place_less_keeps_texts_alike(spark):
+def test_one_common_word_less_keeps_texts_alike(spark):
     text = " ".join(f"the red{i} house{i} garden{i} wall{i}" for i in range(10))
-    edit = text.replace("the red9", "red9")  # nine places after common words are few
-    sets = spark.createDataFrame([(text, edit)], "a string, b string").select(*(signature_sets(F.col(c)).alias(c) for c in "ab"))
-    assert sets.select(text_likeness(F.col("a"), F.col("b")), text_likeness(F.col("b"), F.col("a"))).first() == (1.0, 1.0)
+    edit = text.replace("the red9", "red9")
+    rows = spark.createDataFrame([(text, edit)], "a string, b string").select(*(spot_signatures(F.col(c)).alias(c) for c in "ab"))
+    assert rows.select(likeness(F.col("a"), F.col("b"))).first()[0] > 0.85
