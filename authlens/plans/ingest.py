@@ -16,6 +16,7 @@ from authlens.sinks.keyed_table import KeyedTable
 from authlens.sinks.messages import write_message_files
 from authlens.sources import tables
 from authlens.sources.csv_lines import classify_lines, line_report, scan_lines
+from authlens.sources.csv_records import scan_records
 from authlens.sources.pages import KIND_RECORDS, page_kinds, page_records
 
 # ---------------------------------------------------------------- CSV export lines
@@ -84,6 +85,15 @@ def csv_replay_publish(spark: SparkSession, base: str) -> DataFrame:
     return publish_csv_replay(lines, new_work_dir(spark, "csv-replay") + "/topic")
 
 
+def csv_multiline_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Typed records of the CSV export, whose quoted texts may contain line breaks. Malformed lines go to a
+    quarantine with their file and number."""
+    work = new_work_dir(spark, "csv-multiline")
+    records, malformed = scan_records(tables.login_csv_lines(spark, base))
+    malformed.write.parquet(f"{work}/malformed_lines")
+    return records
+
+
 def csv_profile_load(spark: SparkSession, base: str) -> DataFrame:
     """CSV lines to the keyed profile table: malformed lines and rejected records are
     quarantined, the latest record per key (largest index) is upserted."""
