@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from authlens.plans.history import HISTORY, TRAITS, with_history
+import pytest
+
+from authlens.plans.history import HISTORY, TRAITS, history_of_users, with_history
+from authlens.plans.models import risk_scores
 
 SCHEMA = (
     "record_index long, user_id long, login_time timestamp_ntz, login_successful boolean, ip_text string, country string, "
@@ -30,11 +33,31 @@ def expected(rows, row):
     return (len(own), sum(not r[3] for r in own), since, *seen, len(there), sum(not r[3] for r in there), len({r[1] for r in there}))
 
 
-def test_history_counts_strictly_earlier_logins(spark):
+@pytest.mark.parametrize("fits", [0, 70, 10_000])
+def test_history_counts_strictly_earlier_logins(spark, fits):
+    """Whether the logins of a user or an address are in one task or spread over several."""
     rows = list(made_up_logins(200))
-    found = with_history(spark.createDataFrame(rows, SCHEMA)).select("record_index", *HISTORY).collect()
+    found = with_history(spark.createDataFrame(rows, SCHEMA), fits).select("record_index", *HISTORY).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == {row[0]: expected(rows, row) for row in rows}
     # Later logins never change a row.
     early = [row for row in rows if row[2] < dt.datetime(2026, 4, 2)]
-    again = with_history(spark.createDataFrame(early, SCHEMA)).select("record_index", *HISTORY).collect()
+    again = with_history(spark.createDataFrame(early, SCHEMA), fits).select("record_index", *HISTORY).collect()
     assert set(again) <= set(found) and len(again) == len(early)
+
+
+def shuffles(df) -> int:
+    """Shuffles by a key in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line for line in plan.splitlines())
+
+
+def test_history_brings_logins_together_once_per_user_and_address(spark):
+    """Joins of all logins to their moments would take many times the room."""
+    rows = spark.createDataFrame(list(made_up_logins(50)), SCHEMA)
+    assert shuffles(history_of_users(rows)) == 1
+
+
+def test_risk_scores_are_the_same_for_common_users(spark):
+    rows = spark.createDataFrame(list(made_up_logins(200)), SCHEMA)
+    rows = rows.selectExpr("*", "user_agent_string AS browser_name", "'os' AS os_name", "CAST(NULL AS STRING) AS device_type")
+    assert sorted(risk_scores(rows, 0).collect(), key=str) == sorted(risk_scores(rows).collect(), key=str)
