@@ -118,3 +118,9 @@ def test_shared_address_groups_match_union_find(spark, sf001, odd):
         expected = {u: (min(g), len(g)) for g in members.values() for u in g}
         got = {r.user_id: (r.group_id, r.group_size) for r in models.shared_ip_user_groups(spark, path).collect()}
         assert got == expected
+
+
+def test_attack_scores_are_read_from_stored_logins(spark, sf0001):
+    """The history of all logins is worked out once, not again for the ranks, the trees and the scores."""
+    plan = models.attack_ip_classifier(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
