@@ -124,3 +124,8 @@ def test_attack_scores_are_read_from_stored_logins(spark, sf0001):
     """The history of all logins is worked out once, not again for the ranks, the trees and the scores."""
     plan = models.attack_ip_classifier(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_takeover_inputs_leave_unused_texts_behind(spark, sf0001):
+    columns = models._model_frame(logins(spark, sf0001)).columns
+    assert not {"browser_name_version", "os_name_version", "ip_address"} & set(columns)
