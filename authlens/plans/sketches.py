@@ -9,6 +9,8 @@ sampling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,15 @@ def approx_distinct_users_by_country(spark: SparkSession, base: str) -> DataFram
 
 
 def ips_per_user_estimate(records: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """HyperLogLog estimate of distinct addresses and exact login rows per user."""
+    """HyperLogLog estimate of distinct addresses and exact login rows per user.
+
+    There are as many sketches as users, so they are of the kind that lists its values while they are
+    few and takes its full size only for users with very many.
+    """
     rows = accepted_rows(records)
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     return rows.groupBy("user_id").agg(
-        F.approx_count_distinct("ip_text", rsd).cast("double").alias("ips_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip_text", size)).cast("double").alias("ips_estimate"),
         F.count(F.lit(1)).alias("logins"),
     )
 

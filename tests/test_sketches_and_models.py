@@ -129,3 +129,8 @@ def test_attack_scores_are_read_from_stored_logins(spark, sf0001):
 def test_takeover_inputs_leave_unused_texts_behind(spark, sf0001):
     columns = models._model_frame(logins(spark, sf0001)).columns
     assert not {"browser_name_version", "os_name_version", "ip_address"} & set(columns)
+
+
+def test_sketches_of_users_with_few_addresses_are_small(spark, sf0001):
+    plan = sketches.approx_distinct_ips_per_user(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan.lower() and "approx_count_distinct" not in plan
