@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.json_codec import record_to_json
 from authlens.operators.features import rows_where
-from authlens.operators.ordering import dense_positions, rank_within_key
+from authlens.operators.ordering import dense_positions, rank_within_key, ranked_once
 from authlens.plans.profiles import RECORD_ORDER, backfill_profiles
 from authlens.schema import FEATURE_SCHEMA, PROFILE_KEY, RECORD_COLUMNS, RECORD_FIELDS
 from authlens.session import new_work_dir, use_utc
@@ -66,7 +66,7 @@ def publish_in_order(messages: DataFrame, order: list[str], topic_path: str) ->
     """
     numbered = dense_positions(messages, order, "offset")
     key, partition = F.lit(None).cast("binary").alias("key"), F.lit(0).alias("partition")
-    write_message_files(numbered.select(key, "value", partition, "offset"), topic_path)
+    write_message_files(numbered.select(key, "value", partition, "offset"), topic_path, in_order=True)
     published = messages.sparkSession.read.parquet(topic_path).select("offset", "value")
     return numbered.select("offset", *order).join(published, "offset").select(*order, "value")
 
@@ -185,10 +185,8 @@ def page_ingest_publish(spark: SparkSession, base: str) -> DataFrame:
 
 def records_as_messages(records: DataFrame) -> DataFrame:
     """Each distinct record as an unkeyed JSON message; offset = rank of record_index."""
-    distinct = records.dropDuplicates(["record_index"])
-    msgs = distinct.select("record_index", record_to_json().alias("value"))
-    numbered = dense_positions(msgs, ["record_index"], "offset")
-    return numbered.select("offset", "record_index", F.lit(None).cast("binary").alias("key"), "value")
+    numbered = ranked_once(records, "record_index", "offset")
+    return numbered.select("offset", "record_index", F.lit(None).cast("binary").alias("key"), record_to_json().alias("value"))
 
 
 def records_topic_publish(spark: SparkSession, base: str) -> DataFrame:
@@ -196,7 +194,7 @@ def records_topic_publish(spark: SparkSession, base: str) -> DataFrame:
     no message is lost or duplicated."""
     msgs = records_as_messages(tables.login_records(spark, base))
     path = new_work_dir(spark, "records-topic") + "/topic"
-    write_message_files(msgs.withColumn("partition", F.lit(0)), path)
+    write_message_files(msgs.withColumn("partition", F.lit(0)), path, in_order=True)
     published = spark.read.parquet(path)
     index = F.get_json_object(F.col("value").cast("string"), "$.index").try_cast("bigint")
     return published.select("offset", index.alias("record_index"), "key", "value")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from authlens.operators.components import connected_components
 from authlens.operators.latest import latest_per_key
-from authlens.operators.ordering import dense_positions, rank_within_key
+from authlens.operators.ordering import dense_positions, rank_within_key, ranked_once
 from authlens.operators.sequences import first_occurrences, last_before
 
 
@@ -101,3 +101,13 @@ def test_frequent_items_bounds(spark):
     for x, c in truth.items():
         est = got.get(x, 0)
         assert c - n / (k + 1) <= est <= c
+
+
+def test_ranked_once_moves_whole_rows_once(spark):
+    values = [5, -3, 5, 2**60, 2**60 + 1, 0, 0, *range(100, 400)]
+    df = spark.createDataFrame([(v, f"text {v}") for v in values], "v long, t string")
+    found = ranked_once(df, "v", "rank")
+    wide = found._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert wide.count("Exchange ") == 1
+    assert sorted((r["rank"], r.v, r.t) for r in found.collect()) == [(i, v, f"text {v}") for i, v in enumerate(sorted(set(values)))]
+    assert ranked_once(df.limit(0), "v", "rank").count() == 0
