@@ -2,75 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from authlens.functions.json_codec import one_json_value
 from authlens.session import new_work_dir, use_utc
 from authlens.streaming.common import await_caught_up, feature_stream, topic_stream
 
-# Ship this module's functions to Python workers by value, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("known_countries", T.IntegerType()),
-        T.StructField("alert", T.BooleanType()),
-    ]
-)
-ALERT_STATE = T.StructType([T.StructField("countries", T.ArrayType(T.StringType()))])
-
-
-def _country_alerts(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """One user's messages of a micro-batch: emit the first message of each country not
-    seen before, with the number of countries known at that point. The state holds the
-    user's known countries (bounded by the number of countries)."""
-    known = list(state.get[0]) if state.exists else []
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="stable")
-    pdf = pdf[pdf["country"].notna()]
-    firsts = pdf.drop_duplicates("country", keep="first")
-    firsts = firsts[~firsts["country"].isin(set(known))]
-    if len(firsts):
-        ranks = list(range(len(known), len(known) + len(firsts)))
-        out = pd.DataFrame(
-            {
-                "user_id": firsts["user_id"].astype("int64").values,
-                "country": firsts["country"].values,
-                "partition": firsts["partition"].astype("int32").values,
-                "offset": firsts["offset"].astype("int64").values,
-                "known_countries": pd.array(ranks, dtype="int32"),
-                "alert": [r > 0 for r in ranks],
-            }
-        )
-        known = known + list(firsts["country"])
-        state.update((known,))
-        yield out
+def first_country_arrivals(messages: DataFrame) -> DataFrame:
+    """Per user and country the first message so far, in arrival order. On a stream, what is known of
+    each user is its state; a batch is summed up before it gets there."""
+    f = feature_stream(messages, carry=("timestamp", "partition", "offset")).where(F.col("country").isNotNull())
+    return f.groupBy("user_id", "country").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+
 
+def start_country_alerts(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Write the users' countries that each micro-batch has seen to the batch's own folder under
+    ``out``, until the stream has caught up. A retried batch overwrites its folder."""
 
-def new_country_alerts(messages: DataFrame) -> DataFrame:
-    """Alert stream: per user, the first message from each country, flagged when the user
-    already had other countries on the stream."""
-    f = feature_stream(messages, carry=("timestamp", "partition", "offset")).select(
-        "user_id", "country", "timestamp", "partition", "offset"
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return (
+        first_country_arrivals(messages).writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    return f.groupBy("user_id").applyInPandasWithState(
-        _country_alerts, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
+
+
+def country_alerts(seen: DataFrame) -> DataFrame:
+    """First message per user and country, flagged when the user had other countries before."""
+    firsts = seen.groupBy("user_id", "country").agg(F.min("first").alias("first"))
+    known = F.row_number().over(Window.partitionBy("user_id").orderBy("first")) - 1
+    return firsts.withColumn("known_countries", known).select(
+        "user_id", "country", "first.partition", "first.offset", "known_countries", (F.col("known_countries") > 0).alias("alert")
     )
 
 
@@ -78,15 +43,8 @@ def stream_new_country_alerts(spark: SparkSession, base: str) -> DataFrame:
     """First message per user and country on the stream, flagged when the user had others."""
     use_utc(spark)
     work = new_work_dir(spark, "country-alerts")
-    q = (
-        new_country_alerts(topic_stream(spark, base))
-        .writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work}/alerts")
-    )
-    await_caught_up(q)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
+    await_caught_up(start_country_alerts(topic_stream(spark, base), f"{work}/seen", f"{work}/checkpoint"))
+    return country_alerts(spark.read.parquet(f"{work}/seen"))
 
 
 def _record_index(value: F.Column) -> F.Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from authlens.plans.features import login_rejects, message_features
 from authlens.sources import tables
+from authlens.sources.topic import message_file_stream
 from authlens.sinks.messages import write_message_files
 from authlens.streaming import panes, state, windows
 
@@ -164,3 +165,14 @@ def test_bursts_over_partitions_batches_and_a_restart(spark, sf001, tmp_path):
         for key, r in found.items():
             assert strict[key][0] <= r.logins <= full[key][0] and strict[key][1] <= r.failures <= full[key][1]
             assert r.burst == (r.logins >= 5) and r.window_end - r.window_start == timedelta(minutes=1)
+
+
+def test_new_country_alerts_over_batches_and_a_restart(spark, sf0001, tmp_path):
+    messages, topic = tables.login_messages(spark, sf0001), str(tmp_path / "topic")
+    middle = messages.agg(F.expr("percentile_approx(offset, 0.5)")).first()[0]
+    for name, half in (("a", "offset >= {}"), ("b", "offset < {}")):
+        write_message_files(messages.where(half.format(middle)), f"{topic}/{name}")
+        stream = message_file_stream(spark, f"{topic}/*", 1)
+        state.start_country_alerts(stream, str(tmp_path / "seen"), str(tmp_path / "checkpoint")).awaitTermination()
+    found = state.country_alerts(spark.read.parquet(str(tmp_path / "seen"))).collect()
+    assert sorted(found) == sorted(state.country_alerts(state.first_country_arrivals(messages)).collect())
