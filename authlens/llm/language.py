@@ -80,7 +80,7 @@ def letter_trigrams(texts: Texts) -> np.ndarray:
 
 
 def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Trigram and script counts for each language in a partition."""
+    """Trigram and script counts (``n`` by ``place``) for each language in a partition."""
     scripts = len(set(SCRIPTS.values()))
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -90,19 +90,23 @@ def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for piece in pieces(values):
                 arrays = as_arrays(values[piece])
                 own[: 1 << BITS] += np.bincount(letter_trigrams(arrays), minlength=1 << BITS)
-                own[1 << BITS :] += np.bincount(script_of(arrays.codes[arrays.letter]), minlength=scripts)
-    yield pd.DataFrame({"label": list(counts), "counts": [x.tobytes() for x in counts.values()]})
-
-
-def train_languages(docs: DataFrame, labels: DataFrame, label_rows: int = 5_000) -> LanguageModel:
-    """Fit a model on at most ``label_rows`` documents of each label (``labels``: ``doc_id``, ``label``),
-    so that rare languages are learned too. Without any, the model knows no language."""
-    sample = sample_by_label(docs, labels, label_rows).select("text", F.col("label").cast("string").alias("label"))
-    rows = sample.repartition(8).mapInPandas(count_trigrams, "label string, counts binary").collect()
-    languages = sorted({row["label"] for row in rows})
+                letters = np.bincount(arrays.codes[arrays.letter])
+                used = np.flatnonzero(letters)
+                np.add.at(own[1 << BITS :], script_of(used), letters[used])
+    for label, own in counts.items():
+        at = np.union1d(np.flatnonzero(own), [0])  # a language without a letter has a row too
+        yield pd.DataFrame({"label": label, "place": at, "n": own[at]})
+
+
+def fit_languages(texts: DataFrame) -> LanguageModel:
+    """Fit a model on all rows of ``texts`` (``text``, and its language as ``label``). Without any, the
+    model knows no language."""
+    known = texts.select(F.col("text").cast("string").alias("text"), F.col("label").cast("string").alias("label"))
+    found = known.mapInPandas(count_trigrams, "label string, place int, n long")
+    found = found.groupBy("label", "place").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    languages = sorted(set(found["label"]))
     counts = np.zeros(((1 << BITS) + len(set(SCRIPTS.values())), len(languages)))
-    for row in rows:
-        counts[:, languages.index(row["label"])] += np.frombuffer(row["counts"], dtype=np.int64)
+    counts[found["place"].to_numpy(dtype=int), [languages.index(label) for label in found["label"]]] = found["n"]
     trigrams, scripts = counts[: 1 << BITS], counts[1 << BITS :]
     if languages:
         trigrams = np.log((trigrams + 0.5) / (trigrams.sum(axis=0) + 0.5 * (1 << BITS)))
@@ -110,12 +114,18 @@ def train_languages(docs: DataFrame, labels: DataFrame, label_rows: int = 5_000)
     return LanguageModel(languages, trigrams.astype(np.float32), scripts > 0.01 * scripts.sum(axis=0))
 
 
+def train_languages(docs: DataFrame, labels: DataFrame, label_rows: int = 5_000) -> LanguageModel:
+    """Fit a model on at most ``label_rows`` documents of each label (``labels``: ``doc_id``, ``label``),
+    so that rare languages are learned too. Without any, the model knows no language."""
+    return fit_languages(sample_by_label(docs, labels, label_rows).select("text", "label").repartition(8))
+
+
 def word_scores(model: LanguageModel, texts: Texts, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Score of each word [word, language]. A word whose script no language uses says nothing."""
     if not len(begins):
         return np.zeros((0, len(model.languages)))
     first = np.cumsum([0, *(ends - begins)[:-1]])
-    scores = np.add.reduceat(model.scores[letter_trigrams(texts)], first, axis=0).astype(np.float64)
+    scores = np.add.reduceat(model.scores.take(letter_trigrams(texts), axis=0), first, axis=0).astype(np.float64)
     written = model.written[script_of(texts.codes[begins])]
     scores[~written] = -1000.0
     scores[~written.any(axis=1)] = 0.0

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from authlens.llm.language import identify, label_words, train_languages, viterbi
+from authlens.llm.language import fit_languages, identify, label_words, train_languages, viterbi
 from authlens.llm.quality import quality_score, train_quality
 from authlens.llm.sampling import sample_by_label
 from authlens.llm.toxicity import toxicity_score, train_toxicity
@@ -96,3 +96,28 @@ def test_a_rare_language_is_learned_beside_a_common_one(spark):
     model = train_languages(docs, docs, 20)
     assert model.languages == ["el", "en"]
     assert sample_by_label(docs, docs, 20).groupBy("label").count().orderBy("label").collect() == [("el", 1), ("en", 20)]
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """One insult occurs only in the thousand documents that come last by hash. All texts are made up."""
+    last = {r.id for r in spark.range(8000).orderBy(F.xxhash64(F.lit(42), "id").desc()).limit(1000).collect()}
+
+    def text(i, insult):
+        return f"{prose(i, 6)} {insult} {prose(i + 1, 6)}"
+
+    rows = [(i, text(i, ("clodpole" if i in last else "nitwit") if i % 3 == 0 else "stone"), int(i % 3 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    languages = fit_languages(docs.selectExpr("text", "'en' AS label"))
+    score = toxicity_score(F.col("text"), train_toxicity(docs, docs.select("doc_id", "label"), languages))
+    fresh = [(text(i, word), word) for i in range(9000, 9100) for word in ("clodpole", "nitwit", "garden")]
+    found = spark.createDataFrame(fresh, "text string, word string").select("word", (score >= 0.5).alias("toxic"))
+    shares = {r.word: r.share for r in found.groupBy("word").agg(F.avg(F.col("toxic").cast("int")).alias("share")).collect()}
+    assert shares["clodpole"] > 0.95 and shares["nitwit"] > 0.95 and shares["garden"] < 0.05
+
+
+def test_a_language_model_of_all_texts_equals_that_of_a_sample_with_all(spark):
+    rows = [(i, prose(i, 20, lang), lang) for i, lang in enumerate(["en", "de", "en"] * 20)] + [(99, "123", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    whole, sampled = fit_languages(docs), train_languages(docs, docs)
+    assert whole.languages == sampled.languages == ["de", "en", "fr"]
+    assert (whole.scores == sampled.scores).all() and (whole.written == sampled.written).all()
